@@ -56,9 +56,13 @@ def upsert_dimension_protected(target: DataFrame | None, source: DataFrame,
 
 
 def merge_decisions(target: DataFrame | None, source: DataFrame, key: str,
-                    version: str) -> DataFrame:
+                    version: str, null_version_lowest: bool = False) -> DataFrame:
     """The source rows with ``__stored`` (key present in the target),
-    ``__stored_version`` and ``__wins`` (the row enters the merged table)."""
+    ``__stored_version`` and ``__wins`` (the row enters the merged table).
+
+    By default a null version on either side keeps the stored row.  With
+    ``null_version_lowest`` a null stored version loses to any non-null incoming one
+    (a null incoming version still never replaces)."""
     if target is None:
         return source.withColumns({"__stored": F.lit(False),
                                    "__stored_version": F.lit(None).cast(
@@ -70,16 +74,18 @@ def merge_decisions(target: DataFrame | None, source: DataFrame, key: str,
     decided = source.join(stored, key, "left")
     present = F.coalesce(F.col("__stored"), F.lit(False))
     newer = F.coalesce(F.col(version) > F.col("__stored_version"), F.lit(False))
+    if null_version_lowest:
+        newer = newer | (F.col("__stored_version").isNull() & F.col(version).isNotNull())
     return decided.withColumns({"__stored": present, "__wins": ~present | newer})
 
 
 def upsert_newer_wins(target: DataFrame | None, source: DataFrame, key: str,
-                      version: str) -> DataFrame:
+                      version: str, null_version_lowest: bool = False) -> DataFrame:
     """Insert new keys; replace a stored row only when the source version is strictly
     greater; keep stored keys absent from the source.  Source keys must be unique."""
     if target is None:
         return source
-    winners = (merge_decisions(target, source, key, version)
+    winners = (merge_decisions(target, source, key, version, null_version_lowest)
                .filter(F.col("__wins")).select(*target.columns))
     kept = target.join(winners.select(key), key, "left_anti")
     return kept.unionByName(winners)

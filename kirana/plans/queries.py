@@ -344,3 +344,40 @@ def refresh_gold_touched_months(spark, raw_dir):
     lake._dimensions_and_calendar()
     lake.load_increment()
     return lake.refresh_monthly_touched()
+
+
+# streams (run to exhaustion with an available-now trigger) --------------------------
+def _dims_of(model: SalesModel) -> dict[str, DataFrame]:
+    return {"customer_id": model.dim_customer, "product_id": model.dim_product,
+            "store_id": model.dim_store}
+
+
+def stream_fact_upsert(spark, raw_dir):
+    from kirana.streaming.daily import daily_stream, start_fact_upsert
+    lake = _history_loaded(spark, raw_dir, "stream-fact")
+    c, p, s = lake._dims()
+    dims = {"customer_id": c, "product_id": p, "store_id": s}
+    query = start_fact_upsert(daily_stream(spark, raw_dir), dims, lake.store,
+                              f"{lake.store.root}/_checkpoints/fact_upsert")
+    query.awaitTermination()
+    return lake.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
+
+
+def stream_quarantine(spark, raw_dir):
+    from kirana.streaming.daily import daily_stream, start_quarantine
+    root = new_warehouse(spark, "stream-quarantine")
+    query = start_quarantine(daily_stream(spark, raw_dir), _dims_of(_model(spark, raw_dir)),
+                             f"{root}/silver/stream_quarantine", f"{root}/_checkpoints/quarantine")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/silver/stream_quarantine")
+
+
+def stream_store_daily_revenue(spark, raw_dir):
+    from kirana.sources.store import TableStore
+    from kirana.streaming.daily import daily_stream, start_store_daily_revenue
+    store = TableStore(spark, new_warehouse(spark, "stream-store-daily"), register=False)
+    query = start_store_daily_revenue(daily_stream(spark, raw_dir), store,
+                                      f"{store.root}/_checkpoints/store_daily")
+    query.awaitTermination()
+    return store.read(GOLD, "store_daily_revenue").select(
+        "source_system", "store_id", "transaction_date", "revenue", "orders")
