@@ -381,3 +381,20 @@ def stream_store_daily_revenue(spark, raw_dir):
     query.awaitTermination()
     return store.read(GOLD, "store_daily_revenue").select(
         "source_system", "store_id", "transaction_date", "revenue", "orders")
+
+
+# models -------------------------------------------------------------------------------
+def customer_rfm_clusters(spark, raw_dir, k: int = 4):
+    from kirana.operators.modeling import customer_rfm_clusters as clusters
+    return clusters(_model(spark, raw_dir).sales, k)
+
+
+def loyalty_segment_classifier(spark, raw_dir):
+    from kirana.operators.modeling import loyalty_segment_classifier as classify
+    m = _model(spark, raw_dir)
+    return classify(m.sales, m.dim_customer)
+
+
+def store_daily_revenue_forecast(spark, raw_dir, horizon_days: int = 28):
+    from kirana.operators.modeling import store_daily_revenue_forecast as forecast
+    return forecast(_model(spark, raw_dir).sales, horizon_days)
