@@ -10,6 +10,7 @@ read back, which cuts the lineage and survives the loss of executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +92,18 @@ class Lakehouse:
         checked = [(e, check_schema(self.raw.read_unchecked(e.table), self.raw.schemas[e.table],
                                     e.table)) for e in S.MANIFEST]
         run_time = self.settings.run_time_col()
+
+        def land_one(item):
+            entry, df = item
+            return self.store.replace(stamp_lineage(df, entry.source_system, run_time),
+                                      BRONZE, entry.bronze_table,
+                                      comment=f"Raw {entry.table} as landed")
+
+        # the tables are independent: submit their jobs concurrently
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            landed = list(pool.map(land_one, checked))
         parts = []
-        for entry, df in checked:
-            stored = self.store.replace(stamp_lineage(df, entry.source_system, run_time),
-                                        BRONZE, entry.bronze_table,
-                                        comment=f"Raw {entry.table} as landed")
+        for (entry, _), stored in zip(checked, landed):
             parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(entry.bronze_table).alias("bronze_table"),
                 F.lit(entry.source_system).alias("source_system"),
@@ -179,29 +187,59 @@ class Lakehouse:
         classified = self._persist(self._classify(newest), "daily_classified")
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates()))
-        self._record_touched_months(current, clean)
+        touched = self._record_touched_months(current, clean)
         merged = upsert_newer_wins(current, clean, "transaction_id", "last_updated_ts")
-        fact = self.store.replace(merged, SILVER, "fact_sales", partition_by=["transaction_date"],
-                                  comment=TABLE_DESCRIPTIONS["fact_sales"],
-                                  reads_target=current is not None)
+        if current is None:
+            fact = self.store.replace(merged, SILVER, "fact_sales",
+                                      partition_by=["transaction_date"],
+                                      comment=TABLE_DESCRIPTIONS["fact_sales"])
+        else:
+            fact = self._rewrite_touched_dates(merged, touched)
         self._write_quarantine(FX.quarantined_rows(classified, "daily"))
         return fact
 
-    def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> None:
-        """Months the merge changes: new dates of entering rows, old dates of replaced
-        rows.  Kept with the run so gold can be refreshed for those months only."""
-        def months(df: DataFrame) -> DataFrame:
-            return df.select(F.year("transaction_date").alias("year"),
-                             F.month("transaction_date").alias("month"))
+    def _rewrite_touched_dates(self, merged: DataFrame, touched: DataFrame) -> DataFrame:
+        """Persist a merge by rewriting only the fact partitions (days) it touched.
 
+        The touched days' new contents are staged, then swapped in with a dynamic
+        partition overwrite; the predicate on the partition column prunes every other
+        day from the scans.  A touched day left with no rows cannot be cleared that
+        way, so then the whole fact is rewritten instead.
+        """
+        days = sorted(r["transaction_date"] for r in
+                      touched.select("transaction_date").distinct().collect())
+        if not days:
+            return self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
+        content = merged.filter(F.col("transaction_date").isin(days))
+        staged = self._persist(content, "fact_touched_days")
+        kept_days = {r["transaction_date"] for r in
+                     staged.select("transaction_date").distinct().collect()}
+        if kept_days != set(days):
+            full = self._persist(merged, "fact_full_rewrite")
+            return self.store.replace(full, SILVER, "fact_sales",
+                                      partition_by=["transaction_date"],
+                                      comment=TABLE_DESCRIPTIONS["fact_sales"])
+        self.store.append_partition(staged.hint("rebalance", "transaction_date"), SILVER,
+                                    "fact_sales", "transaction_date")
+        return self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
+
+    def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> DataFrame:
+        """Days and months the merge changes: new dates of entering rows and old dates
+        of replaced rows.  Kept with the run so the fact and gold can be rewritten for
+        those days and months only; returns the touched days."""
         winners = merge_decisions(current, clean, "transaction_id",
                                   "last_updated_ts").filter(F.col("__wins"))
-        touched = months(winners)
+        touched = winners.select("transaction_date")
         if current is not None:
             replaced = winners.filter(F.col("__stored")).select("transaction_id")
             touched = touched.unionByName(
-                months(current.join(replaced, "transaction_id", "left_semi")))
-        self._persist(touched.filter(F.col("year").isNotNull()).distinct(), "touched_months")
+                current.join(replaced, "transaction_id", "left_semi").select("transaction_date"))
+        days = self._persist(touched.filter(F.col("transaction_date").isNotNull()).distinct(),
+                             "touched_days")
+        self._persist(days.select(F.year("transaction_date").alias("year"),
+                                  F.month("transaction_date").alias("month")).distinct(),
+                      "touched_months")
+        return days
 
     def touched_months(self) -> list[tuple[int, int]]:
         """(year, month) pairs touched by the last merge; at most one per calendar month."""

@@ -72,18 +72,24 @@ class TableStore:
             writer = df.write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
         if self.register:
-            self._register(layer, name, comment, bool(partition_by))
+            self._register(layer, name, comment, bool(partition_by), df.schema)
         # a partitioned read puts partition columns last: restore the declared order
         return self.spark.read.parquet(self.path(layer, name)).select(*columns)
 
-    def _register(self, layer: str, name: str, comment: str | None, partitioned: bool) -> None:
+    def _register(self, layer: str, name: str, comment: str | None, partitioned: bool,
+                  schema) -> None:
         fq = f"{layer}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {fq}")  # drops the catalog entry only
-        self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
-                                       description=comment or "")
         if partitioned:
+            # partition columns are discovered from the folder layout
+            self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
+                                           description=comment or "")
             self.spark.catalog.recoverPartitions(fq)
+        else:
+            # the schema is known: registering it spares footer inference
+            self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
+                                           schema=schema, description=comment or "")
 
     def append_partition(self, df: DataFrame, layer: str, name: str, partition: str) -> None:
         """Replace only the partitions of ``partition`` present in ``df``."""
