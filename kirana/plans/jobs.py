@@ -286,6 +286,18 @@ class Lakehouse:
                                            comment=TABLE_DESCRIPTIONS[name])
         return out
 
+    def publish_views(self) -> dict[str, DataFrame]:
+        """The gold report views, unmaterialised, over the stored gold tables."""
+        from kirana.operators import reports as R
+        from kirana.sources.store import publish_view
+        sales = self.table(GOLD, "denormalized_sales")
+        monthly = self.table(GOLD, "monthly_revenue_by_category")
+        views = {"v_kpi_summary": R.kpi_summary(sales),
+                 "v_revenue_trend": R.revenue_trend(monthly),
+                 "v_top_products": R.top_products(sales),
+                 "v_category_mix": R.category_mix(sales)}
+        return {name: publish_view(df, name) for name, df in views.items()}
+
     # entry points ------------------------------------------------------------------
     def _counts(self, names: list[tuple[str, str, str]]) -> DataFrame:
         parts = []

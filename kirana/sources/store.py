@@ -95,3 +95,9 @@ class TableStore:
         """Replace only the partitions of ``partition`` present in ``df``."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition).parquet(self.path(layer, name)))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a report under a name without materialising it (a session view)."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -87,3 +87,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     out = spark.read.parquet(f"{root}/q")
     expected = model.classify(model.daily_rows).filter("reason is not null")
     assert out.count() == expected.count()
+
+
+def test_views_are_published(spark, lake):
+    views = lake.publish_views()
+    assert spark.table("v_kpi_summary").count() == 2
+    assert set(views) == {"v_kpi_summary", "v_revenue_trend", "v_top_products", "v_category_mix"}
