@@ -21,8 +21,11 @@ from kirana.operators import dimensions as D
 from kirana.operators import facts as FX
 from kirana.operators import kpis
 from kirana.operators.conform import conform_source, conform_transactions, union_sources
-from kirana.operators.merge import filter_after_watermark, high_watermark, upsert_newer_wins
+from kirana.operators.merge import (
+    filter_after_watermark, high_watermark, high_watermark_value, upsert_newer_wins,
+)
 from kirana.operators.star import denormalize_sales
+from kirana.settings import shared_dir
 from kirana.sources.raw import RawTables
 
 
@@ -42,13 +45,27 @@ class ModelSettings:
 
 
 class SalesModel:
-    """Lazily assembled lakehouse tables over the raw tables in ``raw_dir``."""
+    """Lakehouse tables over the raw tables in ``raw_dir``, assembled on demand.
+
+    Tables that later steps read more than once -- the dimensions, the classified
+    history and daily batches and the merged fact -- are materialised with a reliable
+    ``checkpoint()`` into the session's shared checkpoint folder when first used, so
+    each is computed once and the plans above them stay small; the watermark is read
+    as a value and passed as a literal, which reaches the scans.  With
+    ``materialize=False`` everything stays one lazy plan.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str,
-                 settings: ModelSettings | None = None):
+                 settings: ModelSettings | None = None, materialize: bool = True):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.settings = settings or ModelSettings()
+        self.materialize = materialize
+        if materialize:
+            shared_dir(spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if self.materialize else df
 
     # conformed source rows -------------------------------------------------------
     def _entity_rows(self, entity: str) -> DataFrame:
@@ -86,15 +103,15 @@ class SalesModel:
     # dimensions ------------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return D.customer_dimension(self.customer_rows, self.settings.run_time_col())
+        return self._keep(D.customer_dimension(self.customer_rows, self.settings.run_time_col()))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return D.product_dimension(self.product_rows, self.settings.run_time_col())
+        return self._keep(D.product_dimension(self.product_rows, self.settings.run_time_col()))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return D.store_dimension(self.store_rows, self.settings.run_time_col())
+        return self._keep(D.store_dimension(self.store_rows, self.settings.run_time_col()))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -117,7 +134,7 @@ class SalesModel:
 
     @cached_property
     def history_classified(self) -> DataFrame:
-        return self.classify(self.history_newest)
+        return self._keep(self.classify(self.history_newest))
 
     @cached_property
     def history_fact(self) -> DataFrame:
@@ -129,7 +146,11 @@ class SalesModel:
 
     @cached_property
     def watermark(self) -> Column:
-        """The history fact's greatest version, as a scalar subquery."""
+        """The history fact's greatest version: a literal once the history is
+        materialised, else a scalar subquery."""
+        if self.materialize:
+            value = high_watermark_value(self.history_fact, "last_updated_ts")
+            return F.lit(value).cast("timestamp_ntz")
         return high_watermark(self.history_fact, "last_updated_ts")
 
     # increment -------------------------------------------------------------------
@@ -143,7 +164,7 @@ class SalesModel:
 
     @cached_property
     def daily_classified(self) -> DataFrame:
-        return self.classify(self.daily_newest)
+        return self._keep(self.classify(self.daily_newest))
 
     @cached_property
     def daily_clean(self) -> DataFrame:
@@ -156,8 +177,8 @@ class SalesModel:
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact after the daily merge (newer version wins)."""
-        return upsert_newer_wins(self.history_fact, self.daily_clean, "transaction_id",
-                                 "last_updated_ts")
+        return self._keep(upsert_newer_wins(self.history_fact, self.daily_clean,
+                                            "transaction_id", "last_updated_ts"))
 
     # gold ------------------------------------------------------------------------
     def wide(self, fact: DataFrame | None = None) -> DataFrame:
