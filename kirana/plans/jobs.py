@@ -61,6 +61,50 @@ WIDE_COLUMN_DESCRIPTIONS = {
 }
 
 
+def touched_days(current: DataFrame | None, clean: DataFrame,
+                 null_version_lowest: bool = False) -> DataFrame:
+    """Days a newer-wins merge of ``clean`` into ``current`` changes: the new dates of
+    entering rows and the old dates of the rows they replace."""
+    winners = merge_decisions(current, clean, "transaction_id", "last_updated_ts",
+                              null_version_lowest).filter(F.col("__wins"))
+    touched = winners.select("transaction_date")
+    if current is not None:
+        replaced = winners.filter(F.col("__stored")).select("transaction_id")
+        touched = touched.unionByName(
+            current.join(replaced, "transaction_id", "left_semi").select("transaction_date"))
+    return touched.filter(F.col("transaction_date").isNotNull()).distinct()
+
+
+def merge_into_fact(store: TableStore, current: DataFrame | None, clean: DataFrame,
+                    days: DataFrame, layer: str = SILVER, name: str = "fact_sales",
+                    null_version_lowest: bool = False) -> DataFrame:
+    """Persist a newer-wins merge of ``clean`` into the fact partitioned by day.
+
+    Only the touched days (``days``) are rewritten: their new contents are staged and
+    swapped in with a dynamic partition overwrite, and the predicate on the partition
+    column prunes every other day from the scans.  A touched day left with no rows
+    cannot be cleared that way, so then the whole fact is rewritten instead.
+    """
+    merged = upsert_newer_wins(current, clean, "transaction_id", "last_updated_ts",
+                               null_version_lowest)
+    comment = TABLE_DESCRIPTIONS["fact_sales"]
+    if current is None:
+        return store.replace(merged, layer, name, partition_by=["transaction_date"],
+                             comment=comment)
+    day_list = sorted(r["transaction_date"] for r in days.collect())
+    if not day_list:
+        return store.read(layer, name).select(*S.SALES_COLUMNS)
+    staged = store.replace(merged.filter(F.col("transaction_date").isin(day_list)), WORK,
+                           f"{name}_touched_days")
+    kept = {r["transaction_date"] for r in staged.select("transaction_date").distinct().collect()}
+    if kept != set(day_list):
+        return store.replace(merged, layer, name, partition_by=["transaction_date"],
+                             comment=comment, reads_target=True)
+    store.append_partition(staged.hint("rebalance", "transaction_date"), layer, name,
+                           "transaction_date")
+    return store.read(layer, name).select(*S.SALES_COLUMNS)
+
+
 class Lakehouse:
     """Stored lakehouse tables under ``root``, loaded from the raw tables in ``raw_dir``."""
 
@@ -187,55 +231,16 @@ class Lakehouse:
         classified = self._persist(self._classify(newest), "daily_classified")
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates()))
-        touched = self._record_touched_months(current, clean)
-        merged = upsert_newer_wins(current, clean, "transaction_id", "last_updated_ts")
-        if current is None:
-            fact = self.store.replace(merged, SILVER, "fact_sales",
-                                      partition_by=["transaction_date"],
-                                      comment=TABLE_DESCRIPTIONS["fact_sales"])
-        else:
-            fact = self._rewrite_touched_dates(merged, touched)
+        days = self._record_touched_months(current, clean)
+        fact = merge_into_fact(self.store, current, clean, days)
         self._write_quarantine(FX.quarantined_rows(classified, "daily"))
         return fact
 
-    def _rewrite_touched_dates(self, merged: DataFrame, touched: DataFrame) -> DataFrame:
-        """Persist a merge by rewriting only the fact partitions (days) it touched.
-
-        The touched days' new contents are staged, then swapped in with a dynamic
-        partition overwrite; the predicate on the partition column prunes every other
-        day from the scans.  A touched day left with no rows cannot be cleared that
-        way, so then the whole fact is rewritten instead.
-        """
-        days = sorted(r["transaction_date"] for r in
-                      touched.select("transaction_date").distinct().collect())
-        if not days:
-            return self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
-        content = merged.filter(F.col("transaction_date").isin(days))
-        staged = self._persist(content, "fact_touched_days")
-        kept_days = {r["transaction_date"] for r in
-                     staged.select("transaction_date").distinct().collect()}
-        if kept_days != set(days):
-            full = self._persist(merged, "fact_full_rewrite")
-            return self.store.replace(full, SILVER, "fact_sales",
-                                      partition_by=["transaction_date"],
-                                      comment=TABLE_DESCRIPTIONS["fact_sales"])
-        self.store.append_partition(staged.hint("rebalance", "transaction_date"), SILVER,
-                                    "fact_sales", "transaction_date")
-        return self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
-
     def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> DataFrame:
         """Days and months the merge changes: new dates of entering rows and old dates
         of replaced rows.  Kept with the run so the fact and gold can be rewritten for
         those days and months only; returns the touched days."""
-        winners = merge_decisions(current, clean, "transaction_id",
-                                  "last_updated_ts").filter(F.col("__wins"))
-        touched = winners.select("transaction_date")
-        if current is not None:
-            replaced = winners.filter(F.col("__stored")).select("transaction_id")
-            touched = touched.unionByName(
-                current.join(replaced, "transaction_id", "left_semi").select("transaction_date"))
-        days = self._persist(touched.filter(F.col("transaction_date").isNotNull()).distinct(),
-                             "touched_days")
+        days = self._persist(touched_days(current, clean), "touched_days")
         self._persist(days.select(F.year("transaction_date").alias("year"),
                                   F.month("transaction_date").alias("month")).distinct(),
                       "touched_months")

@@ -76,17 +76,19 @@ def fact_upsert_batch(store: TableStore, layer: str, name: str) -> Callable[[Dat
     """A ``foreachBatch`` function merging clean rows into the stored fact.
 
     Per key the greatest version wins (null lowest) and the stored row wins ties;
-    replaying a batch changes nothing.
+    replaying a batch changes nothing.  Only the days a batch touches are rewritten.
     """
+    from kirana.plans.jobs import merge_into_fact, touched_days
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         clean = _newest(batch.filter(F.col("reason").isNull()).drop("reason"))
+        clean = store.replace(clean.select(*S.SALES_COLUMNS), "_work", f"{name}_stream_batch")
         current = store.read(layer, name)
         if current is not None:
             current = current.select(*S.SALES_COLUMNS)
-        merged = upsert_newer_wins(current, clean.select(*S.SALES_COLUMNS), "transaction_id",
-                                   VERSION, null_version_lowest=True)
-        store.replace(merged, layer, name, partition_by=["transaction_date"],
-                      reads_target=current is not None)
+        days = store.replace(touched_days(current, clean, null_version_lowest=True),
+                             "_work", f"{name}_stream_days")
+        merge_into_fact(store, current, clean, days, layer, name, null_version_lowest=True)
     return apply
 
 
