@@ -81,6 +81,11 @@ def fact_upsert_batch(store: TableStore, layer: str, name: str) -> Callable[[Dat
     from kirana.plans.jobs import merge_into_fact, touched_days
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # quarantined rows go to their own partition per micro-batch: a replay overwrites it
+        bad = (batch.filter(F.col("reason").isNotNull())
+               .select("transaction_id", "source_system", "reason", VERSION,
+                       F.lit(batch_id).cast("long").alias("batch_id")))
+        store.append_partition(bad, layer, f"{name}_stream_quarantine", "batch_id")
         clean = _newest(batch.filter(F.col("reason").isNull()).drop("reason"))
         clean = store.replace(clean.select(*S.SALES_COLUMNS), "_work", f"{name}_stream_batch")
         current = store.read(layer, name)

@@ -33,10 +33,14 @@ def test_fact_upsert_replay_and_order(spark):
     second = batch(spark, [
         ("TX-1", "C", "P", "S", 5, M, M, "2024-12-20 10:00:00", "Card", "2025-01-03 10:00:00"),
         ("TX-2", "C", "P", "S", 9, M, M, "2025-01-02 10:00:00", "UPI", "2025-01-02 11:00:00")])
-    for b in (first, second):
-        apply(b.withColumn("reason", F.lit(None).cast("string")), 0)
+    for i, b in enumerate((first, second)):
+        apply(b.withColumn("reason", F.lit(None).cast("string")), i)
     after = snapshot(store.read("silver", "fact_sales").select(*S.SALES_COLUMNS))
     apply(second.withColumn("reason", F.lit(None).cast("string")), 1)
+    bad = first.withColumn("reason", F.lit("orphan_store"))
+    apply(bad, 2)
+    apply(bad, 2)
+    assert store.read("silver", "fact_sales_stream_quarantine").count() == 2
     assert snapshot(store.read("silver", "fact_sales").select(*S.SALES_COLUMNS)) == after
     got = {r[0]: (r[4], r[-1]) for r in after}
     # TX-1 moved to its corrected day; TX-2's dated version beat the null one
