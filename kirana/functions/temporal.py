@@ -28,6 +28,14 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal.  Built from text, so neither the machine's nor the
+    session's time zone can shift it (a bare ``lit(datetime)`` is zoned)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def fiscal_year(date: Column | str, start_month: int = 4) -> Column:
     """Fiscal year labelled by the calendar year it starts in (2024-03-31 -> 2023)."""
     d = _c(date)

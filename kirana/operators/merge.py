@@ -16,11 +16,14 @@ side), so the large target is scanned but never shuffled on the key.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions.temporal import ntz_literal
+
 
 def _keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys)
@@ -115,4 +118,6 @@ def filter_after_watermark(df: DataFrame, col: str, watermark) -> DataFrame:
         # a scalar subquery may evaluate to null (empty target): keep everything then
         return df.filter(F.when(watermark.isNull(), F.lit(True))
                          .otherwise(F.coalesce(F.col(col) > watermark, F.lit(False))))
+    if isinstance(watermark, dt.datetime):
+        return df.filter(F.col(col) > ntz_literal(watermark))
     return df.filter(F.col(col) > F.lit(watermark))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana import schemas as S
+from kirana.functions.temporal import ntz_literal
 from kirana.operators import dimensions as D
 from kirana.operators import facts as FX
 from kirana.operators import kpis
@@ -150,7 +151,7 @@ class SalesModel:
         materialised, else a scalar subquery."""
         if self.materialize:
             value = high_watermark_value(self.history_fact, "last_updated_ts")
-            return F.lit(value).cast("timestamp_ntz")
+            return ntz_literal(value)
         return high_watermark(self.history_fact, "last_updated_ts")
 
     # increment -------------------------------------------------------------------

@@ -80,3 +80,13 @@ def test_scalar_watermark_keeps_all_when_target_empty(spark, empty_target):
     target = df.limit(0) if empty_target else df.filter("k = 'a'")
     kept = filter_after_watermark(df, "ts", high_watermark(target, "ts")).count()
     assert kept == (2 if empty_target else 0)
+
+
+def test_watermark_literal_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("a", "x", T1), ("b", "x", T2)], SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert [r.k for r in filter_after_watermark(df, "ts", T1).collect()] == ["b"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
