@@ -33,6 +33,9 @@ FEATURES = 1 << 18
 #: Most labelled texts that a model is fitted on.
 TRAINING_ROWS = 8_000
 
+#: Labelled texts turned into features at a time.
+FITTED_AT_ONCE = 256
+
 #: A text's n-gram weights add up to four times this, so that short training suffices.
 SCALE = 8.0
 
@@ -96,11 +99,12 @@ def _per_word(flag: np.ndarray, words) -> np.ndarray:
 
 def fit(texts: pa.Array, labels: np.ndarray, rule: Ftrl = Ftrl()) -> np.ndarray:
     """Weights of the hashed features, with the bias at the end."""
-    numbers, weight, first = features(texts)
     rows = []
-    for k in range(len(labels)):
-        number, count = np.unique(numbers[first[k]:first[k + 1]], return_counts=True)
-        rows.append((np.r_[number, np.int32(FEATURES)], np.r_[count * weight[k], 1.0].astype(np.float32)))
+    for at in range(0, len(labels), FITTED_AT_ONCE):
+        numbers, weight, first = features(texts.slice(at, FITTED_AT_ONCE))
+        for k in range(len(weight)):
+            number, count = np.unique(numbers[first[k]:first[k + 1]], return_counts=True)
+            rows.append((np.r_[number, np.int32(FEATURES)], np.r_[count * weight[k], 1.0].astype(np.float32)))
     z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
     def current(at: np.ndarray) -> np.ndarray:
