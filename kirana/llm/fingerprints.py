@@ -31,7 +31,7 @@ RANGE_ROWS, MOST_RANGES = 4_000, 10_000
 
 def fingerprint_texts(texts: list[str], gram: int = GRAM, window: int = WINDOW) -> list[np.ndarray]:
     """For each text the kept grams in order: hash in the high 32 bits, position in the low."""
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     size = np.array([len(t) for t in texts], np.int64)
     begin = np.r_[0, np.cumsum(size)]
     each = np.where(size >= gram, size - gram + 1, np.minimum(size, 1))
@@ -39,7 +39,7 @@ def fingerprint_texts(texts: list[str], gram: int = GRAM, window: int = WINDOW)
     text = np.repeat(np.arange(len(texts)), each)
     place = np.arange(len(text)) - first[text]
     at = place + begin[text]
-    hashes = mix(spans(codes + np.uint64(1), at, np.minimum(at + gram, begin[text + 1]), BYTE_BASE)) >> np.uint64(32)
+    hashes = mix(spans(codes, at, np.minimum(at + gram, begin[text + 1]), BYTE_BASE)) >> np.uint64(32)
     # The position counts down, so that the smallest key is the rightmost of equal hashes.
     keys = hashes << np.uint64(32) | (np.uint64(0xFFFFFFFF) - place.astype(np.uint64))
     low = smallest(keys, window)

@@ -62,9 +62,13 @@ def encode(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """
     model, size = encoder(path)
     data, offsets = text_buffer(column)
-    white = WHITE[data] | (data >= 128)
+    # White space beyond ASCII has one of these first bytes; what follows them may be white.
+    opens = WHITE[data] | np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
+    closes = opens.copy()
+    closes[1:] |= opens[:-1] & (data[1:] >= 128)
+    closes[2:] |= opens[:-2] & (data[2:] >= 128)
     cut = np.zeros(len(data), bool)
-    cut[1:-1] = (data[1:-1] == 32) & ~white[:-2] & ~white[2:]
+    cut[1:-1] = (data[1:-1] == 32) & ~closes[:-2] & ~opens[2:]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     start = np.flatnonzero(cut)
     end = np.r_[start[1:], len(data)][:len(start)]
@@ -76,7 +80,7 @@ def encode(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
         for k in _holding(column, special):
             edge[first[k]:first[k + 1]] = True
     inner = np.flatnonzero(~edge)
-    keys = mix(spans(data.astype(np.uint64) + np.uint64(1), start[inner], end[inner], BYTE_BASE))
+    keys = mix(spans(data, start[inner], end[inner], BYTE_BASE))
     _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
     sample = inner[sample]
     length = end[sample] - start[sample]

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from kirana.llm.words import (WORD_BASE, Words, chunks, mix, smallest, spans, split_words,
                               text_buffer)
 
-#: Suffixes that one task can sort and compare in about 300 MB.
-GROUP_SUFFIXES = 1_500_000
+#: Suffixes that one task can sort and compare in about 150 MB.
+GROUP_SUFFIXES = 600_000
 
 SUFFIXES = "grp int, docs binary, starts binary, sizes binary, words binary, removed binary"
 

@@ -27,6 +27,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
+#: Values hashed at a time.
+BLOCK = 1 << 19
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -52,7 +55,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return mix(spans(self.data.astype(np.uint64) + np.uint64(1), self.start, self.end, BYTE_BASE))
+        return mix(spans(self.data, self.start, self.end, BYTE_BASE))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +88,7 @@ def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of an odd number modulo 2**64, and of its inverse."""
     held = _powers.get(base)
     if held is None or len(held[0]) < size:
-        size = 1 << max(16, size.bit_length())
+        size = 1 << max(16, int(size).bit_length())
         held = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, b, np.uint64)])
                      for b in (base, pow(base, -1, 1 << 64)))
         _powers[base] = held
@@ -93,11 +96,21 @@ def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
-    """Rolling hash of ``values[start[i]:end[i]]`` for every i, from one running sum."""
-    up, down = powers(base, len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return (total[end] - total[start]) * down[start]
+    """Rolling hash of ``values[start[i]:end[i]]`` for every i, from running sums.
+
+    ``start`` and ``end`` must ascend.  Values are summed in blocks, which bounds the memory
+    for powers; a span's hash does not depend on where its block begins.
+    """
+    found = np.zeros(len(start), np.uint64)
+    cuts = np.searchsorted(start, np.arange(0, len(values) + BLOCK, BLOCK))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            low, high = start[a], end[b - 1]
+            up, down = powers(base, high - low + 1)
+            total = np.zeros(high - low + 1, np.uint64)
+            np.cumsum((values[low:high].astype(np.uint64) + np.uint64(1)) * up[:high - low], out=total[1:])
+            found[a:b] = (total[end[a:b] - low] - total[start[a:b] - low]) * down[start[a:b] - low]
+    return found
 
 
 def mix(x: np.ndarray) -> np.ndarray:
