@@ -81,12 +81,11 @@ def similar_sets(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int)
     """Links (a, b) between documents that are close enough, given pairs with common centres."""
     pairs = stored(pairs, "pairs")
     named = pairs.select(F.explode(F.array("centre", "member")).alias("doc_id")).distinct()
-    sets = stored(docs.join(named, "doc_id", "left_semi").mapInArrow(
-        partial(shingle_sets, shingle=shingle), "doc_id long, shingles binary"), "shingles")
-    members = pairs.join(sets.select(F.col("doc_id").alias("member"), "shingles"), "member")
-    centres = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("base"))
+    texts = stored(docs.join(named, "doc_id", "left_semi"), "candidates")
+    members = pairs.join(texts.withColumnRenamed("doc_id", "member"), "member")
+    centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("base"))
     apart = members.join(centres, "centre").mapInArrow(
-        differences, "centre long, member long, size int, common int, apart binary")
+        partial(differences, shingle=shingle), "centre long, member long, size int, common int, apart binary")
 
     def family(rows: pa.Table) -> pa.Table:
         return family_links(rows, percent)
@@ -94,9 +93,9 @@ def similar_sets(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int)
     return apart.groupBy("centre").applyInArrow(family, "a long, b long")
 
 
-def shingle_hashes(batch: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text in order, and where each text's begin."""
-    data, offsets = text_buffer(batch.column("text"))
+    data, offsets = text_buffer(column)
     words = split_words(LOWER[data], offsets)
     count = np.diff(words.first)
     each = np.where(count >= shingle, count - shingle + 1, np.minimum(count, 1))
@@ -109,14 +108,14 @@ def shingle_hashes(batch: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.
     found, text = found[order], text[order]
     new = np.r_[True, (np.diff(found) != 0) | (np.diff(text) != 0)][:len(found)]
     found, text = found[new], text[new]
-    return found, np.searchsorted(text, np.arange(len(batch) + 1))
+    return found, np.searchsorted(text, np.arange(len(column) + 1))
 
 
 def signatures(batches: Iterable[pa.RecordBatch], shingle: int, side: int, rows: int) -> Iterator[pa.RecordBatch]:
     """For each text the size and a digest of its shingle set, and its two collections of keys."""
     seeds = mix(np.arange(1, 2 * side * rows + 1, dtype=np.uint64) * np.uint64(WORD_BASE))
     for batch in (c for b in batches for c in chunks(b, "text")):
-        found, first = shingle_hashes(batch, shingle)
+        found, first = shingle_hashes(batch.column("text"), shingle)
         size = np.diff(first)
         full = np.flatnonzero(size)
         low = np.zeros((len(seeds), len(batch)), np.uint64)
@@ -139,21 +138,13 @@ def signatures(batches: Iterable[pa.RecordBatch], shingle: int, side: int, rows:
             ["doc_id", "n_shingles", "set_high", "set_low", "left", "right"])
 
 
-def shingle_sets(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Each text's sorted shingle hashes as bytes."""
-    for batch in (c for b in batches for c in chunks(b, "text")):
-        found, first = shingle_hashes(batch, shingle)
-        sets = [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())],
-                                         ["doc_id", "shingles"])
-
-
-def differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def differences(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Shingles in which each member and its centre differ."""
-    for batch in batches:
+    for batch in (c for b in batches for c in chunks(b, "text", 2 << 20)):
+        own, bases = (shingle_hashes(batch.column(name), shingle) for name in ("text", "base"))
         size, common, apart = [], [], []
-        for mine, base in zip(batch.column("shingles"), batch.column("base")):
-            mine, base = np.frombuffer(mine.as_buffer(), np.uint64), np.frombuffer(base.as_buffer(), np.uint64)
+        for k in range(len(batch)):
+            mine, base = (found[first[k]:first[k + 1]] for found, first in (own, bases))
             both = np.concatenate([mine, base])
             both.sort()
             twice = both[1:] == both[:-1]
