@@ -37,6 +37,9 @@ from kirana.llm.words import (WORD_BASE, Words, chunks, mix, smallest, spans, sp
 #: Suffixes that one task can sort and compare in about 150 MB.
 GROUP_SUFFIXES = 600_000
 
+#: Texts of suffixes are most of what is shuffled, so they are packed tightly.
+CODEC = pa.Codec("zstd", compression_level=6)
+
 SUFFIXES = "grp int, docs binary, starts binary, sizes binary, words binary, removed binary"
 
 
@@ -217,12 +220,12 @@ def pack_runs(ids: np.ndarray, words: Words, doc: np.ndarray, at: np.ndarray, wi
 def squeeze(data) -> bytes:
     """Text as zstd, with its length in front."""
     data = bytes(data)
-    return len(data).to_bytes(8, "little") + (pa.compress(data, "zstd", asbytes=True) if data else b"")
+    return len(data).to_bytes(8, "little") + (CODEC.compress(data, asbytes=True) if data else b"")
 
 
 def unsqueeze(data: bytes) -> bytes:
     size = int.from_bytes(data[:8], "little")
-    return pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+    return CODEC.decompress(data[8:], size, asbytes=True) if size else b""
 
 
 def cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
