@@ -10,7 +10,9 @@ read back, which cuts the lineage and survives the loss of executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from kirana.operators import kpis
 from kirana.operators.conform import conform_source, conform_transactions, union_sources
 from kirana.operators.merge import (
     filter_after_watermark, high_watermark_value, merge_decisions, upsert_dimension,
-    upsert_newer_wins,
+    upsert_dimension_protected, upsert_newer_wins,
 )
 from kirana.operators.quality import enforce, gate_report
 from kirana.operators.star import denormalize_sales
@@ -81,27 +83,20 @@ def merge_into_fact(store: TableStore, current: DataFrame | None, clean: DataFra
     """Persist a newer-wins merge of ``clean`` into the fact partitioned by day.
 
     Only the touched days (``days``) are rewritten: their new contents are staged and
-    swapped in with a dynamic partition overwrite, and the predicate on the partition
-    column prunes every other day from the scans.  A touched day left with no rows
-    cannot be cleared that way, so then the whole fact is rewritten instead.
+    swapped in, and the predicate on the partition column prunes every other day from the
+    scans.  A touched day left with no rows is emptied.
     """
     merged = upsert_newer_wins(current, clean, "transaction_id", "last_updated_ts",
                                null_version_lowest)
     comment = TABLE_DESCRIPTIONS["fact_sales"]
     if current is None:
         return store.replace(merged, layer, name, partition_by=["transaction_date"],
-                             comment=comment)
+                             comment=comment, durable=True)
     day_list = sorted(r["transaction_date"] for r in days.collect())
     if not day_list:
         return store.read(layer, name).select(*S.SALES_COLUMNS)
-    staged = store.replace(merged.filter(F.col("transaction_date").isin(day_list)), WORK,
-                           f"{name}_touched_days")
-    kept = {r["transaction_date"] for r in staged.select("transaction_date").distinct().collect()}
-    if kept != set(day_list):
-        return store.replace(merged, layer, name, partition_by=["transaction_date"],
-                             comment=comment, reads_target=True)
-    store.append_partition(staged.hint("rebalance", "transaction_date"), layer, name,
-                           "transaction_date")
+    store.replace_days(merged.filter(F.col("transaction_date").isin(day_list)), layer, name,
+                       "transaction_date", day_list)
     return store.read(layer, name).select(*S.SALES_COLUMNS)
 
 
@@ -162,8 +157,11 @@ class Lakehouse:
                  "stores": D.store_dimension}[entity]
         return build(rows, self.settings.run_time_col())
 
-    def build_dimension(self, entity: str) -> DataFrame:
-        """Gate the conformed batch, then upsert it into the stored dimension."""
+    def build_dimension(self, entity: str, protected: Sequence[str] = ()) -> DataFrame:
+        """Gate the conformed batch, then upsert it into the stored dimension.
+
+        Rows already stored keep their values in the ``protected`` columns.
+        """
         name, key, gates = {
             "customers": ("dim_customer", "customer_id", D.customer_gates()),
             "products": ("dim_product", "product_id", D.product_gates()),
@@ -172,9 +170,10 @@ class Lakehouse:
         batch = self._persist(self._dimension_batch(entity), f"{name}_batch")
         enforce(gate_report(batch, gates))
         current = self.table(SILVER, name)
-        merged = upsert_dimension(current, batch, [key])
+        merged = (upsert_dimension_protected(current, batch, [key], list(protected))
+                  if protected and current is not None else upsert_dimension(current, batch, [key]))
         return self.store.replace(merged, SILVER, name, comment=TABLE_DESCRIPTIONS[name],
-                                  reads_target=current is not None)
+                                  durable=True)
 
     def build_calendar(self) -> DataFrame:
         s = self.settings
@@ -196,8 +195,22 @@ class Lakehouse:
         return union_sources(*[conform_transactions(self._bronze(src, entity), src)
                                for src in S.SOURCES])
 
-    def _write_quarantine(self, quarantined: DataFrame) -> None:
-        self.store.append_partition(quarantined, SILVER, "fact_quarantine", "batch")
+    def _write_quarantine(self, quarantined: DataFrame, load: str) -> None:
+        """Keep the rows that a load sets aside, before it changes the fact.
+
+        A load that is run again after a stop replaces its own rows.  Rows that an earlier
+        load set aside are not listed twice.
+        """
+        earlier = self.table(SILVER, "fact_quarantine")
+        if earlier is not None:
+            seen = earlier.filter(F.col("load") != load).select(
+                F.col("transaction_id").alias("_id"), F.col("last_updated_ts").alias("_version"),
+                F.col("batch").alias("_batch")).distinct()
+            quarantined = quarantined.join(seen, F.col("transaction_id").eqNullSafe(F.col("_id"))
+                                           & F.col("last_updated_ts").eqNullSafe(F.col("_version"))
+                                           & (F.col("batch") == F.col("_batch")), "left_anti")
+        rows = self._persist(quarantined.withColumn("load", F.lit(load)), "quarantine_batch")
+        self.store.append_partition(rows, SILVER, "fact_quarantine", "batch", "load")
 
     # silver: fact ------------------------------------------------------------------
     def load_history(self) -> DataFrame:
@@ -206,22 +219,22 @@ class Lakehouse:
         classified = self._persist(self._classify(newest), "history_classified")
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates(self.min_rows)))
-        fact = self.store.replace(clean, SILVER, "fact_sales", partition_by=["transaction_date"],
-                                  comment=TABLE_DESCRIPTIONS["fact_sales"])
-        self._write_quarantine(FX.quarantined_rows(classified, "history"))
-        return fact
+        self._write_quarantine(FX.quarantined_rows(classified, "history"), "history")
+        return self.store.replace(clean, SILVER, "fact_sales", partition_by=["transaction_date"],
+                                  comment=TABLE_DESCRIPTIONS["fact_sales"], durable=True)
 
-    def load_increment(self) -> DataFrame | None:
+    def load_increment(self, since: datetime | None = None) -> DataFrame | None:
         """Merge the daily rows past the stored fact's watermark, newer version wins.
 
         Returns the merged fact, or None when no row passes the watermark (nothing is
         written then).  The watermark is read first and passed as a literal, so the
-        filter reaches the scans.
+        filter reaches the scans.  ``since`` takes its place to bring in late rows that an
+        earlier load dropped; rows merged before change nothing.
         """
         current = self.table(SILVER, "fact_sales")
         if current is not None:
             current = current.select(*S.SALES_COLUMNS)
-        watermark = high_watermark_value(current, "last_updated_ts")
+        watermark = since or high_watermark_value(current, "last_updated_ts")
         after = filter_after_watermark(self._sales_rows("sales_incremental"),
                                        "last_updated_ts", watermark)
         after = self._persist(after, "daily_after_watermark")
@@ -232,9 +245,9 @@ class Lakehouse:
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates()))
         days = self._record_touched_months(current, clean)
-        fact = merge_into_fact(self.store, current, clean, days)
-        self._write_quarantine(FX.quarantined_rows(classified, "daily"))
-        return fact
+        self._write_quarantine(FX.quarantined_rows(classified, "daily"), f"after {watermark:%Y%m%d %H%M%S}"
+                               if watermark else "first")
+        return merge_into_fact(self.store, current, clean, days)
 
     def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> DataFrame:
         """Days and months the merge changes: new dates of entering rows and old dates
@@ -269,7 +282,7 @@ class Lakehouse:
         kept = stored.filter(~(F.col("year") * 100 + F.col("month")).isin(keys))
         self.store.replace(kept.unionByName(fresh), GOLD, "monthly_revenue_by_category",
                            comment=TABLE_DESCRIPTIONS["monthly_revenue_by_category"],
-                           reads_target=True)
+                           durable=True)
         return fresh
 
     # gold --------------------------------------------------------------------------
@@ -308,7 +321,9 @@ class Lakehouse:
         parts = []
         for label, layer, name in names:
             df = self.table(layer, name)
-            if name == "fact_quarantine":
+            if df is None:  # a partitioned table without rows has no file
+                df = self.spark.range(0)
+            elif name == "fact_quarantine":
                 df = df.filter(F.col("batch") == "history")
             parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                          .select(F.lit(label).alias("table_name"), "row_count"))

@@ -26,7 +26,7 @@ from kirana.operators.merge import (
     filter_after_watermark, high_watermark, high_watermark_value, upsert_newer_wins,
 )
 from kirana.operators.star import denormalize_sales
-from kirana.settings import shared_dir
+from kirana.settings import new_warehouse, shared_dir
 from kirana.sources.raw import RawTables
 
 
@@ -66,7 +66,12 @@ class SalesModel:
             shared_dir(spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.materialize else df
+        """Write an intermediate once as Parquet, so that later scans read only what they need."""
+        if not self.materialize:
+            return df
+        path = new_warehouse(self.spark, "model")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # conformed source rows -------------------------------------------------------
     def _entity_rows(self, entity: str) -> DataFrame:

@@ -5,15 +5,18 @@ and are registered in the session catalog as external tables ``<layer>.<name>``
 their descriptions.  Column descriptions travel in the schema metadata, which Parquet
 keeps, so they survive a reload.
 
-Replacing a table that the new contents are computed from (an upsert) goes through a
-staging copy: the result is written in full under ``<root>/_staging`` first and the
-target is overwritten from that copy, so a failure while computing leaves the target
-as it was.  The overwrite itself is not atomic and assumes one writer per table; a
-catalog with row-level writes would use ``DataFrame.mergeInto`` instead.
+A table that must outlive a stopped run is replaced in two steps.  The new rows are
+written in full under ``<root>/_staging``, then the table is overwritten from that copy,
+and then the copy is marked as done.  A run that stops in between leaves a finished copy
+without that mark; the next run overwrites the table from it before reading the table.
+Overwriting twice gives the same rows.  This assumes one running job per lake; a catalog
+with row-level writes would use ``DataFrame.mergeInto`` instead.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -36,51 +39,129 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
-        self.run_id = uuid.uuid4().hex[:12]
+        self._checked: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def read(self, layer: str, name: str, columns: Sequence[str] | None = None) -> DataFrame | None:
-        """The stored table, or None when it was never written."""
+        """The stored table, or None when it was never written or holds no file.
+
+        Any other failure to read is raised, so that it is never taken for a missing table.
+        """
+        self.finish_swaps(layer, name)
         try:
             df = self.spark.read.parquet(self.path(layer, name))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
         return df.select(*columns) if columns else df
 
     def replace(self, df: DataFrame, layer: str, name: str, *,
                 partition_by: Sequence[str] = (), comment: str | None = None,
                 column_comments: Mapping[str, str] | None = None,
-                reads_target: bool = False) -> DataFrame:
+                durable: bool = False) -> DataFrame:
         """Replace the table's rows and schema with ``df``; returns the stored table.
 
-        ``reads_target`` must be set when ``df`` is computed from the table itself.
+        ``durable`` goes through a staging copy.  It must be set when a stop may not lose
+        the old rows, above all when ``df`` is computed from the table itself.
         """
         columns = df.columns
         if column_comments:
             df = with_descriptions(df, column_comments)
-        if reads_target:
-            staged = f"{self.root}/_staging/{layer}/{name}/{self.run_id}"
-            df.write.mode("overwrite").parquet(staged)
-            df = self.spark.read.parquet(staged)
+        if durable:
+            staged = self._stage(df, layer, name, {"partition_by": list(partition_by)})
+            df = self.spark.read.parquet(f"{staged}/rows")
+            self._swap(staged, layer, name)
+        else:
+            self._overwrite(df, layer, name, partition_by)
+        if self.register:
+            self._register(layer, name, comment, bool(partition_by), df.schema)
+        # a partitioned read puts partition columns last: restore the declared order
+        return self.spark.read.parquet(self.path(layer, name)).select(*columns)
+
+    def replace_days(self, df: DataFrame, layer: str, name: str, partition: str, days: Sequence) -> None:
+        """Replace the given partitions by the rows of ``df``; one without rows is emptied."""
+        staged = self._stage(df, layer, name, {"partition": partition, "days": [str(d) for d in days]})
+        self._swap(staged, layer, name)
+        self._refresh_partitions(layer, name)
+
+    def finish_swaps(self, layer: str, name: str) -> None:
+        """Overwrite the table from staging copies that an earlier run finished but did not use."""
+        home = f"{self.root}/_staging/{layer}/{name}"
+        if home in self._checked:
+            return
+        self._checked.add(home)
+        files, path = self._files(home)
+        if files.exists(path):
+            for status in sorted(files.listStatus(path), key=lambda s: s.getPath().getName()):
+                staged = f"{home}/{status.getPath().getName()}"
+                if self._exists(f"{staged}/plan/_SUCCESS") and not self._exists(f"{staged}/done"):
+                    self._swap(staged, layer, name)
+
+    def _files(self, path: str):
+        jvm = self.spark._jvm
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def _exists(self, path: str) -> bool:
+        files, place = self._files(path)
+        return files.exists(place)
+
+    def _stage(self, df: DataFrame, layer: str, name: str, plan: dict) -> str:
+        """Write the rows and then what to do with them; names sort in order of time."""
+        self.finish_swaps(layer, name)
+        staged = f"{self.root}/_staging/{layer}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{staged}/rows")
+        self.spark.range(1).select(F.lit(json.dumps(plan)).alias("value")).write.text(f"{staged}/plan")
+        return staged
+
+    def _swap(self, staged: str, layer: str, name: str) -> None:
+        """Carry out a staged change and mark it as done.  Safe to repeat."""
+        plan = json.loads(self.spark.read.text(f"{staged}/plan").first()[0])
+        rows = self.spark.read.parquet(f"{staged}/rows")
+        if "days" in plan:
+            partition, target = plan["partition"], self.path(layer, name)
+            (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition).parquet(target))
+            held = {str(r[0]) for r in rows.select(partition).distinct().collect()}
+            for day in sorted(set(plan["days"]) - held):
+                # A folder with a file without rows takes the place of the old rows.
+                rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{target}/{partition}={day}")
+        else:
+            self._overwrite(rows, layer, name, plan["partition_by"])
+        files, done = self._files(f"{staged}/done")
+        files.create(done).close()
+
+    def _overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
             # cluster rows by partition value so each value is written by few tasks;
             # adaptive execution splits a hot value and merges small ones
-            df = df.hint("rebalance", *partition_by)
-            writer = df.write.mode("overwrite").partitionBy(*partition_by)
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        if self.register:
-            self._register(layer, name, comment, bool(partition_by), df.schema)
-        # a partitioned read puts partition columns last: restore the declared order
-        return self.spark.read.parquet(self.path(layer, name)).select(*columns)
+
+    def _refresh_partitions(self, layer: str, name: str) -> None:
+        if self.register and self._is_ours(layer, name):
+            self.spark.catalog.recoverPartitions(f"{layer}.{name}")
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
+
+    def _is_ours(self, layer: str, name: str) -> bool:
+        """Whether the catalog's table of this name is an external table on a path of ours."""
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return False
+        facts = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE FORMATTED {layer}.{name}").collect()}
+        return facts.get("Type") == "EXTERNAL" and facts.get("Location", "").endswith(f"/{layer}/{name}")
 
     def _register(self, layer: str, name: str, comment: str | None, partitioned: bool,
                   schema) -> None:
         fq = f"{layer}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {fq}")  # drops the catalog entry only
+        if self.spark.catalog.tableExists(fq):
+            if not self._is_ours(layer, name):
+                return  # someone else's table keeps its name; ours is read by path
+            self.spark.sql(f"DROP TABLE {fq}")  # external: drops the catalog entry only
         if partitioned:
             # partition columns are discovered from the folder layout
             self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
@@ -91,10 +172,11 @@ class TableStore:
             self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
                                            schema=schema, description=comment or "")
 
-    def append_partition(self, df: DataFrame, layer: str, name: str, partition: str) -> None:
+    def append_partition(self, df: DataFrame, layer: str, name: str, *partition: str) -> None:
         """Replace only the partitions of ``partition`` present in ``df``."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition).parquet(self.path(layer, name)))
+           .partitionBy(*partition).parquet(self.path(layer, name)))
+        self._refresh_partitions(layer, name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -129,20 +129,26 @@ def store_daily_batch(store: TableStore, layer: str) -> Callable[[DataFrame, int
         latest = store.read(layer, "stream_latest")
         decided = merge_decisions(latest, newest, "transaction_id", VERSION,
                                   null_version_lowest=True).filter(F.col("__wins"))
-        touched = decided.select(*STORE_DAY_KEYS)
+        # A replayed batch may find its rows stored already while the totals still lack them, so
+        # every row's place counts, and old places are kept from the batch's first attempt.
+        touched = newest.select(*STORE_DAY_KEYS)
         if latest is not None:
             old = latest.join(decided.filter(F.col("__stored")).select("transaction_id"),
                               "transaction_id", "left_semi")
             touched = touched.unionByName(old.select(*STORE_DAY_KEYS))
-        touched = store.replace(touched.distinct(), "_work", "touched_store_days")
+        saved = store.read("_work", "touched_store_days")
+        if saved is not None:
+            touched = touched.unionByName(saved.filter(F.col("batch_id") == batch_id).select(*STORE_DAY_KEYS))
+        touched = store.replace(touched.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                "_work", "touched_store_days", durable=True).drop("batch_id")
         merged = upsert_newer_wins(latest, newest, "transaction_id", VERSION,
                                    null_version_lowest=True)
-        latest = store.replace(merged, layer, "stream_latest", reads_target=latest is not None)
+        latest = store.replace(merged, layer, "stream_latest", durable=True)
         fresh = store_day_totals(latest.join(touched, list(STORE_DAY_KEYS), "left_semi"))
         totals = store.read(layer, "store_daily_revenue")
         if totals is not None:
             fresh = totals.join(touched, list(STORE_DAY_KEYS), "left_anti").unionByName(fresh)
-        store.replace(fresh, layer, "store_daily_revenue", reads_target=totals is not None)
+        store.replace(fresh, layer, "store_daily_revenue", durable=True)
     return apply
 
 
