@@ -9,7 +9,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,24 +51,18 @@ def orphan_key_report(rows: DataFrame, dims: Mapping[str, DataFrame]) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    return F.struct(*[F.col(c) for c in df.columns if c not in exclude])
-
-
 def duplicate_ids(raw: DataFrame, id_col: str, source_system: str, batch: str) -> DataFrame:
     """Raw rows, distinct ids, repeated ids and ids whose repeats differ, for one table.
 
-    Per id the least and greatest whole row are kept (a map-side combinable
-    aggregate); the repeats differ exactly when those two differ, nulls equal.
+    Equal rows are counted first, nulls being equal, so each id then has one row per version.
     """
-    row = _row(raw)
-    per_id = raw.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("lo"),
-                                     F.max(row).alias("hi"))
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_id = versions.groupBy(id_col).agg(F.sum("__n").alias("n"), F.count(F.lit(1)).alias("versions"))
     return per_id.agg(
         F.sum("n").cast("long").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_ids"),
         F.count_if(F.col("n") >= 2).alias("repeated_ids"),
-        F.count_if((F.col("n") >= 2) & ~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_ids"),
+        F.count_if(F.col("versions") >= 2).alias("conflicting_ids"),
     ).select(F.lit(source_system).alias("source_system"), F.lit(batch).alias("batch"),
              "raw_rows", "distinct_ids", "repeated_ids", "conflicting_ids")
 

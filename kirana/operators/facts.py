@@ -77,11 +77,14 @@ def quarantined_rows(classified: DataFrame, batch: str) -> DataFrame:
 
 
 def fact_gates(min_rows: int | None = None, dims: dict[str, DataFrame] | None = None,
-               table: str = "fact_sales") -> GateSpec:
+               table: str = "fact_sales", deduplicated: bool = False) -> GateSpec:
     """The fact's gates: ids not null, transaction_id unique, a minimum row count and
-    the three foreign keys present in their dimensions."""
+    the three foreign keys present in their dimensions.
+
+    Rows just ``deduplicated`` by transaction_id can't break the unique gate, so it is left
+    out for them, which spares a shuffle of every id."""
     refs = []
     for key, dim in (dims or {}).items():
         refs.append((key, dim, key))
     return GateSpec(table, not_null=["transaction_id", *FOREIGN_KEYS],
-                    unique=["transaction_id"], min_rows=min_rows, references=refs)
+                    unique=[] if deduplicated else ["transaction_id"], min_rows=min_rows, references=refs)

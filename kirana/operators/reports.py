@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.numeric import rounded_percent, rounded_ratio
+from kirana.functions.numeric import exact_half_up, rounded_percent, rounded_ratio
 from kirana.operators.kpis import buyers, orders, revenue
 
 def _share_of_total(df: DataFrame, name: str, over: Window | None = None) -> DataFrame:
@@ -264,6 +264,71 @@ def new_vs_returning_customers(sales: DataFrame) -> DataFrame:
     return agg.withColumn("returning_customers", F.col("buyers") - F.col("new_customers"))
 
 
+def _percent_of_count(part: str, whole: Column | str) -> Column:
+    """``100 * part / whole`` for two counts, rounded half-up to 2 places."""
+    whole = F.col(whole) if isinstance(whole, str) else whole
+    return exact_half_up((F.col(part) * 100).cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
+
+
+def customer_cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in a month buy again in the months after.
+
+    One row per company of the customer, first month and number of months since.
+    """
+    months = sales.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    active = (months.withColumn("cohort_month", first)
+              .join(customers.select("customer_id", "source_system"), "customer_id")
+              .groupBy("source_system", "cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("source_system", "cohort_month"))
+    return (active.withColumn("cohort_customers", cohort)
+            .select("source_system", "cohort_month", "months_since", "cohort_customers", "active_customers",
+                    _percent_of_count("active_customers", "cohort_customers").alias("retention_pct")))
+
+
+def product_affinity(sales: DataFrame) -> DataFrame:
+    """Pairs of products bought by the same customers, with the share of buyers of either.
+
+    A customer counts once per product, so a pair list is bounded by the catalogue and not
+    by how often someone buys; pairs are summed before they are shuffled.
+    """
+    bought = sales.select("customer_id", "product_id").distinct()
+    buyers_of = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    first = bought.withColumnRenamed("product_id", "product_a")
+    second = bought.withColumnRenamed("product_id", "product_b")
+    pairs = (first.join(second, "customer_id").filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers")))
+    either = F.col("customers_a") + F.col("customers_b") - F.col("customers")
+    return (pairs.join(buyers_of.toDF("product_a", "customers_a"), "product_a")
+            .join(buyers_of.toDF("product_b", "customers_b"), "product_b")
+            .select("product_a", "product_b", "customers", "customers_a", "customers_b",
+                    _percent_of_count("customers", either).alias("overlap_pct")))
+
+
+def shared_product_comparison(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue and average price of the products that both companies name alike.
+
+    Case and white space of names don't matter.  Unsold products count as products.
+    """
+    sold = sales.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
+    name = F.trim(F.regexp_replace(F.lower("product_name"), r"\s+", " "))
+    named = (products.select("product_id", "source_system", name.alias("shared_name")).filter("shared_name is not null")
+             .join(sold, "product_id", "left"))
+    columns, prices = [], []
+    for company in ("acquirer", "acquired"):
+        own = lambda value: F.when(F.col("source_system") == company, value)
+        columns += [F.count(own(F.lit(1))).alias(f"{company}_products"),
+                    F.coalesce(F.sum(own(F.col("units"))), F.lit(0)).cast("long").alias(f"{company}_units"),
+                    F.coalesce(F.sum(own(F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias(f"{company}_revenue")]
+        prices += [f"{company}_products", f"{company}_units", f"{company}_revenue",
+                   rounded_ratio(f"{company}_revenue", f"{company}_units").alias(f"{company}_avg_price")]
+    return (named.groupBy("shared_name").agg(*columns)
+            .filter("acquirer_products > 0 and acquired_products > 0").select("shared_name", *prices))
+
+
 def dormant_customers(sales: DataFrame, customers: DataFrame, as_of: dt.date,
                       days: int) -> DataFrame:
     """Customers whose latest purchase is before ``as_of - days``, or who never bought."""

@@ -104,10 +104,11 @@ class Lakehouse:
     """Stored lakehouse tables under ``root``, loaded from the raw tables in ``raw_dir``."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str,
-                 settings: ModelSettings | None = None, min_rows: int = DEFAULT_MIN_ROWS):
+                 settings: ModelSettings | None = None, min_rows: int = DEFAULT_MIN_ROWS,
+                 raw_format: str = "parquet", catalog_prefix: str = ""):
         self.spark = spark
-        self.raw = RawTables(spark, raw_dir)
-        self.store = TableStore(spark, root)
+        self.raw = RawTables(spark, raw_dir, file_format=raw_format)
+        self.store = TableStore(spark, root, catalog_prefix=catalog_prefix)
         self.settings = settings or ModelSettings()
         self.min_rows = min_rows
 
@@ -218,7 +219,7 @@ class Lakehouse:
         newest = FX.newest_per_transaction(self._sales_rows("sales_historical"))
         classified = self._persist(self._classify(newest), "history_classified")
         clean = FX.clean_rows(classified)
-        enforce(gate_report(clean, FX.fact_gates(self.min_rows)))
+        enforce(gate_report(clean, FX.fact_gates(self.min_rows, deduplicated=True)))
         self._write_quarantine(FX.quarantined_rows(classified, "history"), "history")
         return self.store.replace(clean, SILVER, "fact_sales", partition_by=["transaction_date"],
                                   comment=TABLE_DESCRIPTIONS["fact_sales"], durable=True)
@@ -243,7 +244,7 @@ class Lakehouse:
         newest = FX.newest_per_transaction(after)
         classified = self._persist(self._classify(newest), "daily_classified")
         clean = FX.clean_rows(classified)
-        enforce(gate_report(clean, FX.fact_gates()))
+        enforce(gate_report(clean, FX.fact_gates(deduplicated=True)))
         days = self._record_touched_months(current, clean)
         self._write_quarantine(FX.quarantined_rows(classified, "daily"), f"after {watermark:%Y%m%d %H%M%S}"
                                if watermark else "first")
@@ -252,20 +253,29 @@ class Lakehouse:
     def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> DataFrame:
         """Days and months the merge changes: new dates of entering rows and old dates
         of replaced rows.  Kept with the run so the fact and gold can be rewritten for
-        those days and months only; returns the touched days."""
+        those days and months only; returns the touched days.  Months of earlier merges stay
+        listed until the gold tables have caught up with them."""
         days = self._persist(touched_days(current, clean), "touched_days")
-        self._persist(days.select(F.year("transaction_date").alias("year"),
-                                  F.month("transaction_date").alias("month")).distinct(),
-                      "touched_months")
+        months = days.select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
+        earlier = self.table(WORK, "touched_months")
+        if earlier is not None:
+            months = months.unionByName(earlier.filter(~F.col("in_gold")).select("year", "month"))
+        self.store.replace(months.distinct().withColumn("in_gold", F.lit(False)), WORK, "touched_months",
+                           durable=True)
         return days
 
     def touched_months(self) -> list[tuple[int, int]]:
-        """(year, month) pairs touched by the last merge; at most one per calendar month."""
+        """(year, month) pairs touched since gold was last up to date; at most one per calendar month."""
         df = self.table(WORK, "touched_months")
         return [] if df is None else [(r["year"], r["month"]) for r in df.collect()]
 
+    def _gold_caught_up(self) -> None:
+        months = self.table(WORK, "touched_months")
+        if months is not None:
+            self.store.replace(months.withColumn("in_gold", F.lit(True)), WORK, "touched_months", durable=True)
+
     def refresh_monthly_touched(self) -> DataFrame:
-        """Recompute the monthly KPI table for the months the last merge touched.
+        """Recompute the monthly KPI table for the months touched since it was up to date.
 
         Only those months' fact partitions are read (the predicate is on the partition
         column, so the scan is pruned); the small KPI table keeps its other months and
@@ -283,6 +293,7 @@ class Lakehouse:
         self.store.replace(kept.unionByName(fresh), GOLD, "monthly_revenue_by_category",
                            comment=TABLE_DESCRIPTIONS["monthly_revenue_by_category"],
                            durable=True)
+        self._gold_caught_up()
         return fresh
 
     # gold --------------------------------------------------------------------------
@@ -302,6 +313,7 @@ class Lakehouse:
                             ("customer_segment_summary", kpis.customer_segment_summary)):
             out[name] = self.store.replace(build(sales), GOLD, name,
                                            comment=TABLE_DESCRIPTIONS[name])
+        self._gold_caught_up()
         return out
 
     def publish_views(self) -> dict[str, DataFrame]:

@@ -115,6 +115,20 @@ def payment_mix(spark, raw_dir):
     return R.payment_mix(_model(spark, raw_dir).sales)
 
 
+def customer_cohort_retention(spark, raw_dir):
+    m = _model(spark, raw_dir)
+    return R.customer_cohort_retention(m.sales, m.dim_customer)
+
+
+def product_affinity(spark, raw_dir):
+    return R.product_affinity(_model(spark, raw_dir).sales)
+
+
+def shared_product_comparison(spark, raw_dir):
+    m = _model(spark, raw_dir)
+    return R.shared_product_comparison(m.sales, m.dim_product)
+
+
 def weekend_pattern(spark, raw_dir):
     return R.weekend_pattern(_model(spark, raw_dir).sales)
 
@@ -306,6 +320,17 @@ def _refreshed(spark, raw_dir, label) -> Lakehouse:
     return lake
 
 
+def recover_late_sales(spark, raw_dir, from_ts: dt.datetime = dt.datetime(2024, 12, 22)):
+    """The fact after a second daily load from ``from_ts``, which brings in late sales that the
+    fact's own watermark dropped; gold is rebuilt from it."""
+    lake = _history_loaded(spark, raw_dir, "late")
+    lake.load_increment()
+    lake.load_increment(since=from_ts)
+    lake.build_wide()
+    lake.build_kpis()
+    return lake.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
+
+
 def build_denormalized_sales(spark, raw_dir):
     return _refreshed(spark, raw_dir, "wide").table(GOLD, "denormalized_sales").select(*S.WIDE_COLUMNS)
 

@@ -2,7 +2,8 @@
 
 Tables live under ``<root>/<layer>/<name>`` as plain Parquet, optionally partitioned,
 and are registered in the session catalog as external tables ``<layer>.<name>`` with
-their descriptions.  Column descriptions travel in the schema metadata, which Parquet
+their descriptions.  A prefix for the layers' catalog names keeps several lakes apart.
+Column descriptions travel in the schema metadata, which Parquet
 keeps, so they survive a reload.
 
 A table that must outlive a stopped run is replaced in two steps.  The new rows are
@@ -35,15 +36,19 @@ def with_descriptions(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
 class TableStore:
     """Layered Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register: bool = True, catalog_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        self.catalog_prefix = catalog_prefix
         self._checked: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def catalog_name(self, layer: str, name: str) -> str:
+        return f"{self.catalog_prefix}{layer}.{name}"
+
     def read(self, layer: str, name: str, columns: Sequence[str] | None = None) -> DataFrame | None:
         """The stored table, or None when it was never written or holds no file.
 
@@ -144,20 +149,21 @@ class TableStore:
 
     def _refresh_partitions(self, layer: str, name: str) -> None:
         if self.register and self._is_ours(layer, name):
-            self.spark.catalog.recoverPartitions(f"{layer}.{name}")
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
+            self.spark.catalog.recoverPartitions(self.catalog_name(layer, name))
+            self.spark.catalog.refreshTable(self.catalog_name(layer, name))
 
     def _is_ours(self, layer: str, name: str) -> bool:
         """Whether the catalog's table of this name is an external table on a path of ours."""
-        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+        fq = self.catalog_name(layer, name)
+        if not self.spark.catalog.tableExists(fq):
             return False
-        facts = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE FORMATTED {layer}.{name}").collect()}
+        facts = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE FORMATTED {fq}").collect()}
         return facts.get("Type") == "EXTERNAL" and facts.get("Location", "").endswith(f"/{layer}/{name}")
 
     def _register(self, layer: str, name: str, comment: str | None, partitioned: bool,
                   schema) -> None:
-        fq = f"{layer}.{name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        fq = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{layer}")
         if self.spark.catalog.tableExists(fq):
             if not self._is_ours(layer, name):
                 return  # someone else's table keeps its name; ours is read by path
