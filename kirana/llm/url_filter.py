@@ -88,8 +88,8 @@ def judge_urls(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """Return (page_id, host, path, fits) with the longest entry of each kind that fits.
 
     ``entries`` has columns entry, verdict and kind.  ``fits`` maps a kind to a struct of
-    the entry's size, the entry and its verdict.  Rows of pages that are equal in page_id
-    and url count once.
+    the entry's size, the entry and its verdict.  Every row of pages gives one row, repeated
+    ones too.
     """
     host, path = entry_parts(F.col("entry"))
     listed = entries.select("entry", "verdict", "kind", F.concat(host, path).alias("key"),
@@ -105,13 +105,19 @@ def judge_urls(pages: DataFrame, entries: DataFrame) -> DataFrame:
     blocks = F.lit(bits)
     possible = F.filter(F.array(*keys), lambda key: key.isNotNull() & (
         F.element_at(blocks, block_of(key, len(bits))).bitwiseAND(bits_of(key)) == bits_of(key)))
-    hits = cut.withColumn("key", F.explode_outer(possible if keys else F.array().cast("array<string>")))
-    found = hits.join(listed.select("key", "kind", "entry", "verdict"), "key", "left")
-    best = F.max(F.struct(F.length("entry").alias("size"), "entry", "verdict"))
-    by_kind = found.groupBy("page_id", "host", "path", "kind").agg(best.alias("best"))
-    return (by_kind.groupBy("page_id", "host", "path")
-            .agg(F.map_from_entries(F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("kind", "best"))))
-                 .alias("fits")))
+    hits = cut.select("*", F.posexplode_outer(possible if keys else F.array().cast("array<string>"))
+                      .alias("place", "key"))
+    of_key = listed.groupBy("key").agg(F.collect_set(F.struct(
+        "kind", F.struct(F.length("entry").alias("size"), "entry", "verdict").alias("best"))).alias("fitting"))
+    # Equal rows share a group. Each has one hit in the first place, or none at all, so those count the rows.
+    found = (hits.join(of_key, "key", "left").groupBy("page_id", "host", "path")
+             .agg(F.flatten(F.collect_set("fitting")).alias("fitting"),
+                  F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows")))
+    kinds = F.array_distinct(F.transform("fitting", lambda f: f["kind"]))
+    longest = lambda kind: F.array_max(F.transform(F.filter("fitting", lambda f: f["kind"] == kind), lambda f: f["best"]))
+    return (found.select("page_id", "host", "path", F.map_from_arrays(kinds, F.transform(kinds, longest)).alias("fits"),
+                         F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+            .drop("col"))
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -107,3 +107,12 @@ def test_empty_tables(spark):
     assert not any(x.count() for x in (scan_licenses(docs), find_personal_data(docs), find_contamination(docs, items)))
     turns = spark.createDataFrame([], "turns array<struct<role:string,text:string>>")
     assert format_turns(turns).count() == 0
+
+
+def test_every_page_row_is_judged(spark):
+    entries = spark.createDataFrame([("a.org/", "allow", "rule"), ("a.org/", "block", "site"), ("org/x", "block", "rule")],
+                                    "entry string, verdict string, kind string")
+    urls = ["http://a.org/x", "http://a.org/x", "http://a.org/x?q", "http://b.net/", "http://b.net/", None, None]
+    rows = judge_urls(spark.createDataFrame([(1, u) for u in urls], "page_id long, url string"), entries).collect()
+    assert sorted(r.host for r in rows) == ["", "", "a.org", "a.org", "a.org", "b.net", "b.net"]
+    assert [(r.fits["rule"].entry, r.fits["site"].verdict) for r in rows if r.host == "a.org"] == [("a.org/", "block")] * 3
