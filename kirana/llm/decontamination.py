@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.storage import stored
+from kirana.llm.storage import chosen, stored
 from kirana.llm.text import words_of
 
 SHINGLE, LEAST = 5, 0.8
@@ -81,8 +81,7 @@ def contaminated_windows(docs: DataFrame, items: DataFrame, size: int = SHINGLE,
                    .withColumn("n_words", F.size("words")).filter(F.col("n_words") >= size), "items")
     item_shingles = stored(shingle_rows(items, "words", size), "item-shingles")
     windows = stored(laid_windows(docs, items, item_shingles, size), "windows")
-    held = docs.select("doc_id", "text").join(windows.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", words_of(F.col("text")).alias("words"))
+    held = chosen(docs.select("doc_id", "text"), windows).select("doc_id", words_of(F.col("text")).alias("words"))
     keys = ["doc_id", "start", "n_words"]
     texts = stored(windows.join(held, "doc_id").select(
         *keys, F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")), "window-words")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connected_components
-from kirana.llm.storage import stored
+from kirana.llm.storage import chosen, stored
 from kirana.llm.words import LOWER, WORD_BASE, chunks, mix, spans, split_words, text_buffer
 
 SIDE, ROWS = 10, 2
@@ -80,8 +80,8 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between documents that are close enough, given pairs with common centres."""
     pairs = stored(pairs, "pairs")
-    named = pairs.select(F.explode(F.array("centre", "member")).alias("doc_id")).distinct()
-    texts = stored(docs.join(named, "doc_id", "left_semi"), "candidates")
+    named = pairs.select(F.explode(F.array("centre", "member")).alias("doc_id"))
+    texts = stored(chosen(docs, named), "candidates")
     members = pairs.join(texts.withColumnRenamed("doc_id", "member"), "member")
     centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("base"))
     apart = members.join(centres, "centre").mapInArrow(

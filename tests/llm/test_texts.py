@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from kirana.llm import storage
 from kirana.llm.fingerprints import compare_edited, fingerprint_texts
 from kirana.llm.near_dedup import near_duplicates
 from kirana.llm.packing import pack
@@ -141,3 +142,12 @@ def test_empty_tables(spark):
     for result in (remove_repeated_passages(docs), near_duplicates(docs), pack(docs), compare_edited(docs),
                    score_quality(docs, labels)):
         assert result.agg(F.count("*")).first()[0] == 0
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_documents_are_chosen_by_id(spark, monkeypatch, most):
+    monkeypatch.setattr(storage, "MOST_IDS", most)
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "c")], "doc_id long, text string")
+    ids = spark.createDataFrame([(1, 0), (1, 1), (None, 2), (9, 3)], "doc_id long, text int")
+    found = {how: sorted(map(tuple, storage.chosen(docs, ids, how).collect()), key=str) for how in ("left_semi", "left_anti")}
+    assert found == {"left_semi": [(1, "a"), (1, "a")], "left_anti": [(2, None), (None, "c")]}
