@@ -15,26 +15,26 @@ from kirana.llm.near_dedup import near_duplicates
 from kirana.llm.packing import pack
 from kirana.llm.personal_data import mask_personal_data
 from kirana.llm.quality import GOOD, held_out, score_quality
-from kirana.llm.storage import stored
+from kirana.llm.storage import chosen, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects; it learns from all labels but the held-out quarter."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out(F.col("doc_id")))
     rejected = score_quality(docs, labels).filter(F.col("score") < GOOD)
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return chosen(docs, rejected, "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     copies = near_duplicates(docs).filter(~F.col("kept"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return chosen(docs, copies, "left_anti")
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    return chosen(docs, found.filter("contaminated"), "left_anti")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
