@@ -25,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connected_components
@@ -34,10 +34,6 @@ from kirana.llm.words import LOWER, WORD_BASE, chunks, mix, spans, split_words,
 
 SIDE, ROWS = 10, 2
 
-#: Tables that a pair must share. At 85 % likeness pairs share about 50 of 100 tables, and
-#: fewer than four with a chance of one in a million; most chance pairs share one.
-LEAST_TABLES = 4
-
 SIGNATURE = "doc_id long, n_shingles long, set_high long, set_low long, left array<long>, right array<long>"
 
 
@@ -68,13 +64,16 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct (centre, member) pairs of documents that share enough table buckets."""
+    """Distinct (centre, member) pairs of documents that share a table bucket.
+
+    One bucket is enough: two near copies that share many may find another centre in each.
+    """
     keys = signed.select("doc_id", F.explode(F.flatten(F.transform("left", lambda x, i: F.transform(
         "right", lambda y, j: F.xxhash64(x, y, i, j))))).alias("bucket"))
-    centre = F.min("doc_id").over(Window.partitionBy("bucket"))
-    return (keys.select("doc_id", centre.alias("centre")).filter("doc_id <> centre")
-            .groupBy("centre", F.col("doc_id").alias("member")).agg(F.count("*").alias("tables"))
-            .filter(F.col("tables") >= LEAST_TABLES).drop("tables"))
+    centres = stored(keys.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
+                     .filter("n > 1").select("bucket", "centre"), "centres")
+    return (keys.join(centres, "bucket").filter("doc_id <> centre")
+            .select("centre", F.col("doc_id").alias("member")).distinct())
 
 
 def similar_sets(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm import storage
 from kirana.llm.fingerprints import compare_edited, fingerprint_texts
-from kirana.llm.near_dedup import near_duplicates
+from kirana.llm.near_dedup import candidate_pairs, near_duplicates
 from kirana.llm.packing import pack
 from kirana.llm.quality import score_quality
 from kirana.llm.substring_dedup import remove_repeated_passages
@@ -78,6 +78,13 @@ def test_near_duplicates_equal_all_pairs(spark, shingle, percent):
     assert found == {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
+def test_near_copies_meet_although_each_bucket_has_another_centre(spark):
+    keys = list(range(5))
+    rows = [(k, [key if key == k else -1 - k for key in keys], [7]) for k in keys] + [(90, keys, [7]), (91, keys, [7])]
+    signed = spark.createDataFrame(rows, "doc_id long, left array<long>, right array<long>")
+    assert sorted(map(tuple, candidate_pairs(signed).collect())) == [(k, m) for k in keys for m in (90, 91)]
+
+
 def test_packing_keeps_every_token_once(spark):
     from os import environ
 
