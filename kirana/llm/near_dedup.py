@@ -12,7 +12,7 @@ A document is the set of its distinct word shingles.  Two documents are linked w
   centre, so the pairs grow with the documents and not with the square of a group.
 * Every pair is measured on full shingle sets.  Members that are too far from their
   centre may still be linked with each other: both collided with the same centre, so
-  they are compared there, on the few shingles in which they differ from it.
+  they are compared in blocks of its members, on the shingles in which they differ from it.
 
 A text with fewer words than a shingle is one shingle; a null, empty or blank text has
 no shingle and is linked with nothing.  Other columns of the input are ignored.
@@ -25,15 +25,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connected_components
-from kirana.llm.storage import chosen, stored
+from kirana.llm.storage import MOST_IDS, chosen, stored
 from kirana.llm.words import LOWER, WORD_BASE, chunks, mix, spans, split_words, text_buffer
 
 SIDE, ROWS = 10, 2
 
+#: Bytes of differing shingles in one part of a centre's members; two parts are compared in about 200 MB.
+BLOCK_BYTES = 16 << 20
+
 SIGNATURE = "doc_id long, n_shingles long, set_high long, set_low long, left array<long>, right array<long>"
 
 
@@ -83,13 +86,54 @@ def similar_sets(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int)
     texts = stored(chosen(docs, named), "candidates")
     members = pairs.join(texts.withColumnRenamed("doc_id", "member"), "member")
     centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("base"))
-    apart = members.join(centres, "centre").mapInArrow(
-        partial(differences, shingle=shingle), "centre long, member long, size int, common int, apart binary")
+    apart = stored(members.join(centres, "centre").mapInArrow(
+        partial(differences, shingle=shingle),
+        "centre long, member long, size int, common int, differ int, apart binary"), "differences")
+    close = apart.filter(is_near(percent)).select(F.col("centre").alias("a"), F.col("member").alias("b"))
 
     def family(rows: pa.Table) -> pa.Table:
         return family_links(rows, percent)
 
-    return apart.groupBy("centre").applyInArrow(family, "a long, b long")
+    return close.unionByName(family_blocks(apart, percent).groupBy("centre", "block").applyInArrow(
+        family, "a long, b long"))
+
+
+def is_near(percent: int) -> Column:
+    """Whether a member is close enough to its centre to be linked with it."""
+    return F.col("common").cast("long") * 100 >= (F.col("common").cast("long") + F.col("differ")) * percent
+
+
+def family_blocks(apart: DataFrame, percent: int, most: int = BLOCK_BYTES) -> DataFrame:
+    """Members that may have links besides the one to their centre, dealt into blocks of bounded size.
+
+    Only links of members far from the centre are open.  The share of shingles in which two
+    sets differ obeys the triangle inequality, so a far member can't be linked with one that
+    is much closer to the centre.  The far members of a centre are cut into parts and so are
+    all its open members; each pair of parts is a block, so every open pair meets in one.
+    """
+    gap = F.col("differ") / (F.col("differ") + F.col("common"))
+    sizes = apart.select("centre", gap.alias("gap"), (F.col("differ") * F.lit(8)).cast("long").alias("bytes"),
+                         is_near(percent).alias("near"))
+    far = sent(sizes.filter("not near").groupBy("centre").agg(
+        (F.min("gap") - (1 - percent / 100) - 1e-9).alias("least_gap"), F.sum("bytes").alias("far_bytes")), "far")
+    plan = sent(sizes.join(far, "centre").filter("gap >= least_gap").groupBy("centre", "least_gap", "far_bytes")
+                .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n")).filter("n > 1")
+                .select("centre", "least_gap", F.ceil(F.col("far_bytes") / most).alias("far_parts"),
+                        F.ceil(F.col("bytes") / most).alias("parts")), "blocks")
+    part = lambda n: F.pmod(F.xxhash64("member"), F.col(n))
+    among_all = F.transform(F.sequence(F.lit(0).cast("long"), F.col("far_parts") - 1),
+                            lambda k: k * F.col("parts") + part("parts"))
+    as_far = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                         lambda k: part("far_parts") * F.col("parts") + k)
+    blocks = F.when(is_near(percent), among_all).otherwise(F.array_union(among_all, as_far))
+    return (apart.join(plan, "centre").filter(gap >= F.col("least_gap"))
+            .select(*apart.columns, F.explode(blocks).alias("block")))
+
+
+def sent(rows: DataFrame, label: str) -> DataFrame:
+    """A stored table that goes to every executor unless it is very long."""
+    rows = stored(rows, label)
+    return F.broadcast(rows) if rows.count() <= MOST_IDS else rows
 
 
 def shingle_hashes(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +185,7 @@ def differences(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.
     """Shingles in which each member and its centre differ."""
     for batch in (c for b in batches for c in chunks(b, "text", 2 << 20)):
         own, bases = (shingle_hashes(batch.column(name), shingle) for name in ("text", "base"))
-        size, common, apart = [], [], []
+        size, common, differ, apart = [], [], [], []
         for k in range(len(batch)):
             mine, base = (found[first[k]:first[k + 1]] for found, first in (own, bases))
             both = np.concatenate([mine, base])
@@ -152,28 +196,28 @@ def differences(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.
             alone[:-1] &= ~twice
             size.append(len(mine))
             common.append(int(twice.sum()))
+            differ.append(int(alone.sum()))
             apart.append(both[alone].tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("centre"), batch.column("member"), pa.array(size, pa.int32()),
-             pa.array(common, pa.int32()), pa.array(apart, pa.binary())],
-            ["centre", "member", "size", "common", "apart"])
+             pa.array(common, pa.int32()), pa.array(differ, pa.int32()), pa.array(apart, pa.binary())],
+            ["centre", "member", "size", "common", "differ", "apart"])
 
 
 def family_links(rows: pa.Table, percent: int) -> pa.Table:
-    """Links among one centre and the members paired with it.
+    """Links of the members in a block that are far from their centre.
 
     A pair's distinct shingles on either side are those in which exactly one of the two
     differs from the centre, so ``union - common`` follows from the difference sets.
-    Members close to the centre are linked to it; the others are compared with all.
+    Members close to the centre are linked to it already; the others are compared with all.
     """
-    centre = rows.column("centre")[0].as_py()
     member = rows.column("member").to_numpy()
     size, common = rows.column("size").to_numpy().astype(np.int64), rows.column("common").to_numpy().astype(np.int64)
     apart = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("apart").combine_chunks()]
     differ = np.array([len(x) for x in apart])
     union = differ + common
     near = 100 * common >= percent * union
-    links = [np.stack([np.full(near.sum(), centre), member[near]], 1)]
+    links = [np.zeros((0, 2), np.int64)]
     far = np.flatnonzero(~near)
     if len(far):
         value, which = np.unique(np.concatenate(apart), return_inverse=True)

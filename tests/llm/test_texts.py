@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm import storage
 from kirana.llm.fingerprints import compare_edited, fingerprint_texts
-from kirana.llm.near_dedup import candidate_pairs, near_duplicates
+from kirana.llm.near_dedup import candidate_pairs, family_blocks, near_duplicates
 from kirana.llm.packing import pack
 from kirana.llm.quality import score_quality
 from kirana.llm.substring_dedup import remove_repeated_passages
@@ -85,6 +85,22 @@ def test_near_copies_meet_although_each_bucket_has_another_centre(spark):
     assert sorted(map(tuple, candidate_pairs(signed).collect())) == [(k, m) for k in keys for m in (90, 91)]
 
 
+def test_members_of_one_centre_are_compared_in_blocks(spark):
+    near = [(1, k, 100, 99, 2, b"") for k in range(100, 400)]
+    between = [(1, k, 100, 90, 12, b"") for k in range(400, 440)]
+    far = [(1, k, 100, 88, 24, b"") for k in range(500, 540)]
+    apart = spark.createDataFrame(near + between + far + [(2, k, 100, 99, 2, b"") for k in range(50)],
+                                  "centre long, member long, size int, common int, differ int, apart binary")
+    blocks = defaultdict(set)
+    for row in family_blocks(apart, 85, most=2_000).collect():
+        assert row.centre == 1 and row.member not in blocks[row.block]
+        blocks[row.block].add(row.member)
+    open_members = {r[1] for r in between + far}
+    assert set().union(*blocks.values()) == open_members and max(map(len, blocks.values())) < len(open_members)
+    met = {(a, b) for block in blocks.values() for a in block for b in block}
+    assert met >= {(a[1], b) for a in far for b in open_members}
+
+
 def test_packing_keeps_every_token_once(spark):
     from os import environ
 
