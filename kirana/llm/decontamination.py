@@ -3,10 +3,12 @@
 For each item, document windows with the item's number of words are compared with it:
 
 1. Windows are laid where a document has any shingle of the item, so that the shingle
-   stands at the same place in both.  A window without one cannot be similar.
+   stands at the same place in both.  A window without one cannot be similar.  Windows
+   that would reach past the document's edge are moved to the nearest place inside, and a
+   document shorter than the item is one window.
 2. Each window and item gets a SimHash of its words.  Fingerprints within ``RADIUS`` bits
    agree in at least one of ``RADIUS + 1`` blocks of bits, so joining on each block finds
-   all of them.  Only windows and items of the same size are joined.
+   all of them.  Windows are only joined with items of the size they were laid for.
 3. The remaining pairs are compared exactly: shingles weighted by how often they occur,
    common weight over total weight.
 
@@ -64,15 +66,22 @@ def bit_blocks(code: Column, radius: int = RADIUS) -> Column:
         F.lit((1 << b - a) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
 
-def laid_windows(docs: DataFrame, items: DataFrame, item_shingles: DataFrame, size: int) -> DataFrame:
-    """Return (doc_id, start, n_words): windows that share a shingle with an item at its place."""
+def laid_windows(docs: DataFrame, item_shingles: DataFrame, size: int, least: float) -> DataFrame:
+    """Return (doc_id, start, n_words, item_words): windows laid by a shingle shared with an item.
+
+    ``n_words`` is less than the item's number of words only where the document is shorter.
+    Documents too short to reach the least similarity get no window.
+    """
     known = item_shingles.select("shingle", F.col("at").alias("item_at"), F.col("n_words")).distinct()
     if known.count() <= MOST_SHINGLES:
         known = F.broadcast(known)
     words = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("total", F.size("words"))
     return (shingle_rows(words, "words", size).join(known, "shingle")
-            .select("doc_id", (F.col("at") - F.col("item_at")).alias("start"), "n_words", "total")
-            .filter("start >= 0 and start + n_words <= total").select("doc_id", "start", "n_words").distinct())
+            .select("doc_id", (F.col("at") - F.col("item_at")).alias("start"), "total",
+                    F.least("n_words", "total").alias("n_words"), F.col("n_words").alias("item_words"))
+            .filter((F.col("n_words") - size + 1) / (F.col("item_words") - size + 1) >= least)
+            .withColumn("start", F.greatest(F.lit(0), F.least("start", F.col("total") - F.col("n_words"))))
+            .drop("total").distinct())
 
 
 def contaminated_windows(docs: DataFrame, items: DataFrame, size: int = SHINGLE, least: float = LEAST) -> DataFrame:
@@ -80,25 +89,26 @@ def contaminated_windows(docs: DataFrame, items: DataFrame, size: int = SHINGLE,
     items = stored(items.select("item_id", words_of(F.col("text")).alias("words"))
                    .withColumn("n_words", F.size("words")).filter(F.col("n_words") >= size), "items")
     item_shingles = stored(shingle_rows(items, "words", size), "item-shingles")
-    windows = stored(laid_windows(docs, items, item_shingles, size), "windows")
+    windows = stored(laid_windows(docs, item_shingles, size, least), "windows")
     held = chosen(docs.select("doc_id", "text"), windows).select("doc_id", words_of(F.col("text")).alias("words"))
-    keys = ["doc_id", "start", "n_words"]
+    keys = ["doc_id", "start", "n_words", "item_words"]
     texts = stored(windows.join(held, "doc_id").select(
         *keys, F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")), "window-words")
     window_codes = simhash(texts.select(*keys, F.explode("words").alias("word")), keys)
-    item_codes = simhash(items.select("item_id", "n_words", F.explode("words").alias("word")), ["item_id", "n_words"])
+    item_codes = simhash(items.select("item_id", "n_words", F.explode("words").alias("word")),
+                         ["item_id", "n_words"]).withColumnRenamed("n_words", "item_words")
     blocks = lambda codes: codes.select("*", F.inline(bit_blocks(F.col("code"))))
     near = (blocks(window_codes).join(blocks(item_codes).withColumnRenamed("code", "item_code"),
-                                      ["n_words", "block", "bits"])
+                                      ["item_words", "block", "bits"])
             .filter(F.bit_count(F.col("code").bitwiseXOR(F.col("item_code"))) <= RADIUS)
             .select(*keys, "item_id").distinct())
     of_window = shingle_rows(texts, "words", size).groupBy(*keys, "shingle").agg(F.count("*").alias("n"))
     of_item = item_shingles.groupBy("item_id", "shingle").agg(F.count("*").alias("item_n"))
     common = (near.join(of_window, keys).join(of_item, ["item_id", "shingle"])
               .groupBy(*keys, "item_id").agg(F.sum(F.least("n", "item_n")).alias("common")))
-    weight = F.col("n_words") - size + 1
-    return (common.withColumn("similarity", F.col("common") / (2 * weight - F.col("common")))
-            .filter(F.col("similarity") >= least).drop("common"))
+    weight = F.col("n_words") + F.col("item_words") - 2 * (size - 1)
+    return (common.withColumn("similarity", F.col("common") / (weight - F.col("common")))
+            .filter(F.col("similarity") >= least).drop("common", "item_words"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = SHINGLE, least: float = LEAST) -> DataFrame:

@@ -84,6 +84,15 @@ def test_contaminated_documents(spark):
     assert found[2].items == [1] and found[2].similarity == 1
 
 
+def test_items_cut_off_at_the_edges_of_a_document(spark):
+    words = [f"w{k}" for k in range(50)]
+    other = [f"x{k}" for k in range(60)]
+    texts = [words[1:] + other, other + words[:-1], words[1:], words[:-1], words[:30], words[:30] + other]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = find_contamination(docs_of(spark, map(" ".join, texts)), items).orderBy("doc_id").collect()
+    assert [r.similarity for r in found] == [45 / 47, 45 / 47, 45 / 46, 45 / 46, 0, 0]
+
+
 def test_bit_blocks_hold_all_bits(spark):
     code = -0x123456789ABCDEF
     blocks = spark.range(1).select(bit_blocks(F.lit(code)).alias("b")).first().b
