@@ -6,9 +6,9 @@ For each item, document windows with the item's number of words are compared wit
    stands at the same place in both.  A window without one cannot be similar.  Windows
    that would reach past the document's edge are moved to the nearest place inside, and a
    document shorter than the item is one window.
-2. Each window and item gets a SimHash of its words.  Fingerprints within ``RADIUS`` bits
-   agree in at least one of ``RADIUS + 1`` blocks of bits, so joining on each block finds
-   all of them.  Windows are only joined with items of the size they were laid for.
+2. A similar window holds at least the share ``least`` of the item's shingles, so of any
+   larger rest of them it holds one.  Windows are paired with the items whose rarest
+   shingles, just more than that rest, they have one of.  No similar pair is lost.
 3. The remaining pairs are compared exactly: shingles weighted by how often they occur,
    common weight over total weight.
 
@@ -19,7 +19,7 @@ Null and empty documents are clean.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.storage import chosen, stored
@@ -27,10 +27,6 @@ from kirana.llm.text import words_of
 
 SHINGLE, LEAST = 5, 0.8
 
-#: Differing bits up to which fingerprints are compared. A window with similarity 0.8 or
-#: more differs in few words, hence in about 5 bits of 64.
-RADIUS = 11
-
 #: Shingles of benchmark items up to which their list is sent to every executor (about 100 MB).
 MOST_SHINGLES = 4_000_000
 
@@ -47,23 +43,16 @@ def shingle_rows(rows: DataFrame, words: str, size: int) -> DataFrame:
     return (placed.filter(fields[-1].isNotNull()).withColumn("shingle", F.xxhash64(*fields)).drop("_s", words))
 
 
-def simhash(rows: DataFrame, keys: list[str], feature: str = "word") -> DataFrame:
-    """64-bit SimHash of the features of each key: a bit is set if most features' hashes have it."""
-    bit = lambda k: F.shiftrightunsigned("_h", k).bitwiseAND(F.lit(1))
-    votes = (rows.withColumn("_h", F.xxhash64(feature)).groupBy(*keys)
-             .agg(F.count("*").alias("_n"), *[F.sum(bit(k)).alias(f"_{k}") for k in range(64)]))
-    code = F.lit(0).cast("long")
-    for k in range(64):
-        code = code.bitwiseOR(F.when(F.col(f"_{k}") * 2 > F.col("_n"), F.shiftleft(F.lit(1).cast("long"), k))
-                              .otherwise(F.lit(0).cast("long")))
-    return votes.select(*keys, code.alias("code"))
-
-
-def bit_blocks(code: Column, radius: int = RADIUS) -> Column:
-    """The code's bits cut into radius + 1 blocks, each with its number."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(code, a).bitwiseAND(
-        F.lit((1 << b - a) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+def telling_shingles(item_shingles: DataFrame, least: float) -> DataFrame:
+    """Return (item_id, item_words, shingle): the rarest shingles of each item, one of which any similar window has."""
+    held = item_shingles.groupBy("item_id", "n_words", "shingle").agg(F.count("*").alias("n"))
+    spread = item_shingles.groupBy("shingle").agg(F.count("*").alias("spread"))
+    by_item = Window.partitionBy("item_id")
+    rarest = by_item.orderBy("spread", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (held.join(spread, "shingle")
+            .withColumn("before", F.sum("n").over(rarest) - F.col("n")).withColumn("total", F.sum("n").over(by_item))
+            .filter(F.col("before") <= (1 - least) * F.col("total") + 1e-6)
+            .select("item_id", F.col("n_words").alias("item_words"), "shingle"))
 
 
 def laid_windows(docs: DataFrame, item_shingles: DataFrame, size: int, least: float) -> DataFrame:
@@ -94,13 +83,10 @@ def contaminated_windows(docs: DataFrame, items: DataFrame, size: int = SHINGLE,
     keys = ["doc_id", "start", "n_words", "item_words"]
     texts = stored(windows.join(held, "doc_id").select(
         *keys, F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")), "window-words")
-    window_codes = simhash(texts.select(*keys, F.explode("words").alias("word")), keys)
-    item_codes = simhash(items.select("item_id", "n_words", F.explode("words").alias("word")),
-                         ["item_id", "n_words"]).withColumnRenamed("n_words", "item_words")
-    blocks = lambda codes: codes.select("*", F.inline(bit_blocks(F.col("code"))))
-    near = (blocks(window_codes).join(blocks(item_codes).withColumnRenamed("code", "item_code"),
-                                      ["item_words", "block", "bits"])
-            .filter(F.bit_count(F.col("code").bitwiseXOR(F.col("item_code"))) <= RADIUS)
+    telling = stored(telling_shingles(item_shingles, least), "telling-shingles")
+    if telling.count() <= MOST_SHINGLES:
+        telling = F.broadcast(telling)
+    near = (shingle_rows(texts, "words", size).join(telling, ["item_words", "shingle"])
             .select(*keys, "item_id").distinct())
     of_window = shingle_rows(texts, "words", size).groupBy(*keys, "shingle").agg(F.count("*").alias("n"))
     of_item = item_shingles.groupBy("item_id", "shingle").agg(F.count("*").alias("item_n"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.llm.chat import canonical_turns, format_conversations, format_turns, read_loss, read_turns
-from kirana.llm.decontamination import bit_blocks, find_contamination
+from kirana.llm.decontamination import find_contamination
 from kirana.llm.licenses import scan_licenses
 from kirana.llm.personal_data import find_personal_data, mask_personal_data
 from kirana.llm.url_filter import judge_urls
@@ -93,11 +93,13 @@ def test_items_cut_off_at_the_edges_of_a_document(spark):
     assert [r.similarity for r in found] == [45 / 47, 45 / 47, 45 / 46, 45 / 46, 0, 0]
 
 
-def test_bit_blocks_hold_all_bits(spark):
-    code = -0x123456789ABCDEF
-    blocks = spark.range(1).select(bit_blocks(F.lit(code)).alias("b")).first().b
-    assert "".join(f"{b.bits:064b}"[-(64 * (k + 1) // 12 - 64 * k // 12):] for k, b in reversed(list(enumerate(blocks)))) \
-        == f"{code & (1 << 64) - 1:064b}"
+def test_every_window_of_the_least_similarity_is_found(spark):
+    items = [[f"w{n}x{k}" for k in range(50)] for n in range(200)]
+    cut = [["a"] * 9 + words[5:] + [f"end{n}"] * 9 if n % 2 else ["a"] * 9 + words[:-5] + [f"end{n}"] * 9
+           for n, words in enumerate(items)]
+    table = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
+    found = find_contamination(docs_of(spark, map(" ".join, cut)), table).orderBy("doc_id").collect()
+    assert [(r.items, r.similarity) for r in found] == [([n], 41 / 51) for n in range(200)]
 
 
 @pytest.mark.parametrize("url, path, rule", [
