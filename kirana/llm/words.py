@@ -69,9 +69,9 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split texts at white space; a word never runs on into the next text."""
-    inside = ~WHITE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> Words:
+    """Split texts at white space, or other bytes; a word never runs on into the next text."""
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[1:-1]
