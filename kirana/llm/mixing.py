@@ -25,7 +25,7 @@ from kirana.llm.storage import stored
 from kirana.llm.text import WHITE, word_count
 
 #: Documents that are sorted together.
-SLOT_DOCUMENTS = 50_000
+SLOT_DOCUMENTS = 4_000
 
 
 def source_targets(sources: DataFrame, share: float, most: float = 2.0) -> DataFrame:
