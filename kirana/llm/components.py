@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.llm.lookups import looked_up
 from kirana.llm.storage import stored
 
 
@@ -40,13 +41,16 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the smallest id it knows."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return _ordered(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    smaller = edges.groupBy("a").agg(F.min("b").alias("m"))
+    larger = stored(edges.groupBy(F.col("b").alias("a")).agg(F.count("*").alias("n")).join(smaller, "a", "left").select(
+        "a", F.coalesce("m", "a").alias("m"), "n"), "stars")
+    pointed = looked_up(edges.select(F.col("b").alias("a"), F.col("a").alias("c")), larger, ["a"], "n")
+    return _ordered(pointed.select(F.col("c").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    edges = stored(edges, "links")
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "stars")
+    moved = looked_up(edges, least, ["a"], "n").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _ordered(moved.unionByName(least.select("a", F.col("m").alias("b"))))

@@ -6,12 +6,14 @@ import struct
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kirana.llm import storage
 from kirana.llm.fingerprints import compare_edited, fingerprint_texts
-from kirana.llm.near_dedup import candidate_pairs, family_blocks, near_duplicates
+from kirana.llm.near_dedup import candidate_pairs, family_blocks, family_links, near_duplicates, similar_sets
 from kirana.llm.packing import pack
 from kirana.llm.quality import score_quality
 from kirana.llm.substring_dedup import remove_repeated_passages
@@ -85,20 +87,46 @@ def test_near_copies_meet_although_each_bucket_has_another_centre(spark):
     assert sorted(map(tuple, candidate_pairs(signed).collect())) == [(k, m) for k in keys for m in (90, 91)]
 
 
-def test_members_of_one_centre_are_compared_in_blocks(spark):
+def test_members_of_different_groups_are_compared_in_blocks(spark):
     near = [(1, k, 100, 99, 2, b"") for k in range(100, 400)]
     between = [(1, k, 100, 90, 12, b"") for k in range(400, 440)]
     far = [(1, k, 100, 88, 24, b"") for k in range(500, 540)]
-    apart = spark.createDataFrame(near + between + far + [(2, k, 100, 99, 2, b"") for k in range(50)],
+    one_family = [(3, k, 100, 60, 80, b"") for k in range(600, 700)]
+    apart = spark.createDataFrame(near + between + far + one_family + [(2, k, 100, 99, 2, b"") for k in range(50)],
                                   "centre long, member long, size int, common int, differ int, apart binary")
+    group = {r[1]: 1 for r in near + between} | {k: 500 for k in range(500, 520)} | {r[1]: 600 for r in one_family}
+    groups = spark.createDataFrame(list(group.items()), "id long, component long")
     blocks = defaultdict(set)
-    for row in family_blocks(apart, 85, most=2_000).collect():
+    for row in family_blocks(apart, groups, 85, most=2_000).collect():
         assert row.centre == 1 and row.member not in blocks[row.block]
         blocks[row.block].add(row.member)
     open_members = {r[1] for r in between + far}
     assert set().union(*blocks.values()) == open_members and max(map(len, blocks.values())) < len(open_members)
     met = {(a, b) for block in blocks.values() for a in block for b in block}
-    assert met >= {(a[1], b) for a in far for b in open_members}
+    assert met >= {(a[1], b) for a in far for b in open_members if group.get(a[1], a[1]) != group.get(b, b)}
+
+
+def test_links_grow_with_a_family_of_near_copies_and_not_with_its_square(spark):
+    rnd = random.Random(2)
+    words = [f"w{k}" for k in range(300)]
+    first = (0, " ".join(words[:200] + [f"x{k}" for k in range(100)]))
+    for n in (60, 120):
+        copies = []
+        for k in range(n):
+            copy = list(words)
+            copy[rnd.randrange(300)] = f"new{k}"
+            copies.append((k + 1, " ".join(copy)))
+        docs = spark.createDataFrame([first, *copies], "doc_id long, text string")
+        pairs = docs.filter("doc_id > 0").selectExpr("0L centre", "doc_id member")
+        links = similar_sets(docs, pairs, 5, 80).collect()
+        assert len(links) <= n + 1 and {x for link in links for x in link} == set(range(1, n + 1))
+
+
+def test_groups_far_from_their_centre_are_linked_once():
+    rows = [(k, 100, 1 + k // 3, k >= 3, np.arange(k, 40 + k, dtype=np.uint64).tobytes()) for k in range(6)]
+    table = pa.table(dict(zip(("member", "size", "component", "minor", "apart"), map(list, zip(*rows)))))
+    found = family_links(table, 80).to_pylist()
+    assert len(found) == 1 and {found[0]["a"] // 3, found[0]["b"] // 3} == {0, 1}
 
 
 def test_packing_keeps_every_token_once(spark):
