@@ -15,7 +15,9 @@ such as an account number after ``account no``.  Bootstrapping finds them:
 The text is read once; the graph holds mentions only.  Both the patterns and the values
 are aggregated before they are joined, so a pattern with a third of all mentions is one
 row.  Spans count code points from 0, with the end left out.  Null and empty texts have
-no spans.  Spans of different kinds may overlap.
+no spans.  Spans of different kinds may overlap.  Each row is judged by its own text, so rows
+that repeat, share a doc_id or have none stay as many as they were.  The pattern before a
+mention is looked for in the 60 characters before it.
 """
 
 from __future__ import annotations
@@ -102,8 +104,13 @@ def pattern_of(before: Column) -> Column:
     return F.array_join(F.slice(words, F.greatest(F.size(words) - 1, F.lit(1)), 2), " ")
 
 
+def row_key() -> Column:
+    """Tells rows with different ids or texts apart; repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def mentions(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, seeds, others): spans of known forms, and other tokens with digits."""
+    """Return (doc_id, row, seeds, others): spans of known forms, and other tokens with digits."""
     text = F.coalesce(F.col("text"), F.lit(""))
     shaped = lambda found, kind: F.transform(found, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.lit(kind).alias("kind"),
@@ -119,8 +126,8 @@ def mentions(docs: DataFrame) -> DataFrame:
         found = F.when(hopeful & (has_digit if kind != "email" else F.lit(True)), matches(text, form)).otherwise(none)
         seeds.append(shaped(F.filter(found, partial(is_valid, kind)), kind))
     others = shaped(F.when(has_digit, matches(text, TOKEN)).otherwise(none), "")
-    return docs.select("doc_id", F.concat(*seeds).alias("seeds"), others.alias("others")).select(
-        "doc_id", "seeds", F.filter("others", lambda m: ~F.exists(
+    return docs.select("doc_id", row_key().alias("row"), F.concat(*seeds).alias("seeds"), others.alias("others")).select(
+        "doc_id", "row", "seeds", F.filter("others", lambda m: ~F.exists(
             "seeds", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))).alias("others"))
 
 
@@ -142,23 +149,28 @@ def trusted_patterns(found: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFra
 
 
 def find_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
-    """Return (doc_id, seeds, learned), arrays of (start, end, kind) for every document."""
+    """Return (doc_id, seeds, learned), arrays of (start, end, kind), for every row of ``docs``."""
+    return found_by_row(docs, rule).drop("row")
+
+
+def found_by_row(docs: DataFrame, rule: Bootstrap) -> DataFrame:
     held = stored(mentions(docs.select("doc_id", "text")), "personal")
     every = held.select("doc_id", F.inline(F.concat("seeds", "others")))
     trusted = trusted_patterns(every.select("pattern", "value", "kind"), rule)
-    learned = (held.select("doc_id", F.inline("others")).drop("kind").join(trusted, "pattern")
-               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "kind")).alias("learned")))
+    learned = (held.select("row", F.inline("others")).drop("kind").join(trusted, "pattern")
+               .groupBy("row").agg(F.collect_set(F.struct("start", "end", "kind")).alias("learned")))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    return held.join(learned, "doc_id", "left").select(
-        "doc_id", F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
+    return held.join(learned, "row", "left").select(
+        "doc_id", "row", F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                           s["kind"].alias("kind"))).alias("seeds"),
         F.coalesce("learned", none).alias("learned"))
 
 
 def mask_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace all personal data in ``text`` by ``[KIND]``; other columns stay as they are."""
-    spans = find_personal_data(docs, rule).select(
-        "doc_id", F.array_sort(F.concat("seeds", "learned")).alias("_spans")).filter(F.size("_spans") > 0)
+    spans = found_by_row(docs, rule).select(
+        F.col("row").alias("_row"), F.array_sort(F.concat("seeds", "learned")).alias("_spans")).filter(
+        F.size("_spans") > 0).dropDuplicates(["_row"])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(held: Column, s: Column) -> Column:
@@ -171,7 +183,7 @@ def mask_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFr
 
     masked = F.aggregate("_spans", start, cut, lambda held: F.concat(
         F.array_join(held["parts"], ""), F.substring(F.col("text"), held["at"] + 1, F.length("text"))))
-    return docs.join(spans, "doc_id", "left").withColumn(
+    return docs.withColumn("_row", row_key()).join(spans, "_row", "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 

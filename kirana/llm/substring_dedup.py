@@ -5,19 +5,22 @@ words exactly when two of their suffixes have a common prefix of that length, th
 is, when they lie below one internal node at least ``window`` words deep in the
 suffix tree of the corpus.  The tree is never built whole:
 
-1. A census counts suffixes by a short prefix.  Light prefixes share a group; a heavy
-   one is told apart by more of its words, until every group fits a task's memory.
-   The short prefix is the first suffix's most telling word pair within the window,
-   so neighbouring suffixes mostly share it and travel as one stretch of text.
-2. Each group sorts its suffixes and compares neighbours word by word.  Runs with at
-   least ``window`` common words are the deep internal nodes of its subtree.  Below a
-   node, the smallest document keeps the passage and all others lose it.
+1. A census counts suffixes by a trait of their first ``window`` words, the longest word
+   pair among them.  Neighbouring suffixes mostly share it and travel as one stretch of
+   text, so a word is sent once or twice and not once for each suffix that it is in.
+   Light traits share a group; a heavy one is split by all ``window`` words, until every
+   group fits a task's memory.
+2. Each group sorts its suffixes by their words and compares neighbours.  Runs with at
+   least ``window`` common words are the deep internal nodes of its part of the suffix
+   tree.  Below a node, the smallest document keeps the passage and all others lose it.
 
 Repeats inside one batch of rows are settled before the shuffle, so a passage held by
 a third of all documents reaches its group once per batch, not once per document.
 
 Null and empty texts, and texts shorter than the window, lose nothing.  Repeats
-within one document stay.  Other columns of the input are ignored.
+within one document stay, also between repeated rows.  Rows that share a doc_id must have
+the same text.  Rows without a doc_id lose nothing and take nothing from others.  Other
+columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Word ranges [first, last) of each document that a smaller document also holds."""
-    slots = 1 << 14
+    docs, slots = docs.filter("doc_id is not null"), 1 << 14
     census = (docs.mapInArrow(partial(count_prefixes, window=window, slots=slots), "slot int, n long")
               .groupBy("slot").agg(F.sum("n").alias("n")).collect())
     group, width = plan_groups({r.slot: r.n for r in census}, slots, group_suffixes)
@@ -111,8 +114,9 @@ def batch_suffixes(batch: pa.RecordBatch, window: int):
     begins = np.r_[True, np.diff(prefix[by_prefix]) != 0] if len(at) else np.zeros(0, bool)
     first = by_prefix[begins][np.cumsum(begins) - 1] if len(at) else by_prefix
     settled = np.zeros(len(at), bool)
-    settled[by_prefix] = doc[at[by_prefix]] != doc[at[first]]
-    return ids[order], words, doc, hashes, at, prefix, settled
+    ids = ids[order]
+    settled[by_prefix] = ids[doc[at[by_prefix]]] != ids[doc[at[first]]]
+    return ids, words, doc, hashes, at, prefix, settled
 
 
 def prefix_slots(words: Words, hashes: np.ndarray, at: np.ndarray, window: int, slots: int) -> np.ndarray:
@@ -144,7 +148,7 @@ def spread_suffixes(batches: Iterable[pa.RecordBatch], window: int, group: np.nd
                     width: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per batch and group: stretches of text that hold the group's suffixes.
 
-    The first row of a batch also carries the suffixes that the batch itself settled.
+    One row, a different one for each batch, also carries the suffixes that the batch itself settled.
     """
     for batch in (c for b in batches for c in chunks(b, "text")):
         ids, words, doc, hashes, at, prefix, settled = batch_suffixes(batch, window)
@@ -172,7 +176,8 @@ def spread_suffixes(batches: Iterable[pa.RecordBatch], window: int, group: np.nd
                          sizes.astype(np.int32).tobytes(), squeeze(words.data[take]), b""))
         if len(removed):
             rows = rows or [(int(group[slot[0]]), b"", b"", b"", squeeze(b""), b"")]
-            rows[0] = (*rows[0][:5], removed)
+            lot = int(prefix.min() % np.uint64(len(rows)))
+            rows[lot] = (*rows[lot][:5], removed)
         if rows:
             types = [pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -188,9 +193,8 @@ def deep_nodes(table: pa.Table, window: int) -> pa.Table:
     stretch, hashes = words.text, words.hashes()
     at = np.arange(max(0, len(words) - window + 1))
     at = at[stretch[at] == stretch[at + window - 1]]
-    prefix = mix(spans(hashes, at, at + window, WORD_BASE))
-    order = np.lexsort((ids[stretch[at]], prefix))
-    at = at[order]
+    at = at[np.argsort(ids[stretch[at]], kind="stable")]
+    at = at[np.argsort(ranks(hashes, window)[at], kind="stable")]
     deep = np.ones(max(0, len(at) - 1), bool)
     for k in range(window):
         deep &= hashes[at[1:] + k] == hashes[at[:-1] + k]
@@ -206,6 +210,22 @@ def deep_nodes(table: pa.Table, window: int) -> pa.Table:
                      "last": np.r_[found[:, 2], settled[:, 2]].astype(np.int32)})
 
 
+def ranks(words: np.ndarray, window: int) -> np.ndarray:
+    """Rank of every suffix among all by its first ``window`` words.
+
+    Ranks by one word give ranks by two, these by four, and so on.
+    """
+    rank = np.unique(words, return_inverse=True)[1]
+    have = 1
+    while have < window:
+        step = min(have, window - have)
+        later = np.zeros(len(rank), np.int64)
+        later[:-step] = rank[step:] + 1
+        rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1]
+        have += step
+    return rank
+
+
 def runs(ids: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
     """Merge suffixes that follow one another into rows (document, first word, end)."""
     begins = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(place) != 1)][:len(ids)])
@@ -244,5 +264,3 @@ def cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_words", "n_removed", "kept_text"]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.string()])], names)
-
-

@@ -74,6 +74,15 @@ def test_personal_data(spark):
     assert masked[3].text == "[CARD] and [PHONE]" and masked[0].text is None and masked[3].words == "x"
 
 
+def test_repeated_rows_are_masked_and_stay_as_many(spark):
+    # Addresses made up for the test.
+    rows = [(1, "a@b.org x"), (1, "a@b.org x"), (1, "to c@d.org"), (None, "e@f.org"), (None, None), (2, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = sorted((tuple(r) for r in mask_personal_data(docs).collect()), key=str)
+    assert masked == sorted([(1, "[EMAIL] x"), (1, "[EMAIL] x"), (1, "to [EMAIL]"), (None, "[EMAIL]"), (None, None), (2, "none")], key=str)
+    assert find_personal_data(docs).count() == len(rows)
+
+
 def test_contaminated_documents(spark):
     item = " ".join(f"w{k}" for k in range(40))
     near = item.replace("w1 ", "other ")

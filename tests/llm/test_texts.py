@@ -87,6 +87,15 @@ def test_near_copies_meet_although_each_bucket_has_another_centre(spark):
     assert sorted(map(tuple, candidate_pairs(signed).collect())) == [(k, m) for k in keys for m in (90, 91)]
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_repeated_rows_keep_a_passage_and_later_documents_lose_it(spark, parts):
+    text = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "a " + text), (None, text), (None, None)], "doc_id long, text string")
+    found = remove_repeated_passages(docs.repartition(parts)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept_text) for r in found) == [
+        (0, 0, 0, ""), (0, 30, 0, text), (1, 30, 0, text), (1, 30, 0, text), (2, 31, 30, "a")]
+
+
 def test_members_of_different_groups_are_compared_in_blocks(spark):
     near = [(1, k, 100, 99, 2, b"") for k in range(100, 400)]
     between = [(1, k, 100, 90, 12, b"") for k in range(400, 440)]
