@@ -10,9 +10,10 @@ suffix tree of the corpus.  The tree is never built whole:
    text, so a word is sent once or twice and not once for each suffix that it is in.
    Light traits share a group; a heavy one is split by all ``window`` words, until every
    group fits a task's memory.
-2. Each group sorts its suffixes by their words and compares neighbours.  Runs with at
-   least ``window`` common words are the deep internal nodes of its part of the suffix
-   tree.  Below a node, the smallest document keeps the passage and all others lose it.
+2. Each group sorts its suffixes by a hash of their first ``window`` words and compares
+   neighbours word by word.  Runs with as many common words are the internal nodes of the
+   suffix tree at that depth.  Below a node, the smallest document keeps the passage and
+   all others lose it.
 
 Repeats inside one batch of rows are settled before the shuffle, so a passage held by
 a third of all documents reaches its group once per batch, not once per document.
@@ -193,8 +194,8 @@ def deep_nodes(table: pa.Table, window: int) -> pa.Table:
     stretch, hashes = words.text, words.hashes()
     at = np.arange(max(0, len(words) - window + 1))
     at = at[stretch[at] == stretch[at + window - 1]]
-    at = at[np.argsort(ids[stretch[at]], kind="stable")]
-    at = at[np.argsort(ranks(hashes, window)[at], kind="stable")]
+    prefix = mix(spans(hashes, at, at + window, WORD_BASE))
+    at = at[np.lexsort((ids[stretch[at]], prefix))]
     deep = np.ones(max(0, len(at) - 1), bool)
     for k in range(window):
         deep &= hashes[at[1:] + k] == hashes[at[:-1] + k]
@@ -210,22 +211,6 @@ def deep_nodes(table: pa.Table, window: int) -> pa.Table:
                      "last": np.r_[found[:, 2], settled[:, 2]].astype(np.int32)})
 
 
-def ranks(words: np.ndarray, window: int) -> np.ndarray:
-    """Rank of every suffix among all by its first ``window`` words.
-
-    Ranks by one word give ranks by two, these by four, and so on.
-    """
-    rank = np.unique(words, return_inverse=True)[1]
-    have = 1
-    while have < window:
-        step = min(have, window - have)
-        later = np.zeros(len(rank), np.int64)
-        later[:-step] = rank[step:] + 1
-        rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1]
-        have += step
-    return rank
-
-
 def runs(ids: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
     """Merge suffixes that follow one another into rows (document, first word, end)."""
     begins = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(place) != 1)][:len(ids)])
