@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.operators.conform import dedup_by_key, total_order
+from kirana.operators.conform import dedup_by_key
 from kirana.operators.dimensions import CALENDAR_END, CALENDAR_START
 from kirana.operators.quality import GateSpec
 
@@ -27,12 +27,10 @@ FOREIGN_KEYS = ("customer_id", "product_id", "store_id")
 def newest_per_transaction(rows: DataFrame) -> DataFrame:
     """Per ``transaction_id`` the row with the greatest ``last_updated_ts``, null lowest.
 
-    Rows tied on the version are identical copies; the remaining columns only make
-    the order total.
+    The exports promise that rows tied on both are copies, so no other column is needed to
+    choose, and columns that a report doesn't read are pruned before the shuffle.
     """
-    order = total_order(rows, [F.col("last_updated_ts").desc_nulls_last()],
-                        exclude=["transaction_id", "last_updated_ts"])
-    return dedup_by_key(rows, ["transaction_id"], order)
+    return dedup_by_key(rows, ["transaction_id"], [F.col("last_updated_ts").desc_nulls_last()])
 
 
 def classify_sales(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,

@@ -94,6 +94,29 @@ def upsert_newer_wins(target: DataFrame | None, source: DataFrame, key: str,
     return kept.unionByName(winners)
 
 
+def merge_changes(target: DataFrame | None, source: DataFrame, key: str, version: str,
+                  null_version_lowest: bool = False) -> DataFrame:
+    """What ``upsert_newer_wins`` changes: ``source``'s columns and ``change_type``.
+
+    A new key gives an ``insert``.  A replaced row gives an ``update_preimage`` with all its
+    stored values and an ``update_postimage`` with the new ones.  Taking the preimages out of the
+    target and adding the others gives the merged table.
+    """
+    if target is None:
+        return source.withColumn("change_type", F.lit("insert"))
+    columns = source.columns
+    old = target.join(source.select(key), key, "left_semi").select(key, F.struct(*columns).alias("__old"))
+    pairs = source.select(key, F.struct(*columns).alias("__new")).join(old, key, "left")
+    was, now = F.col("__old")[version], F.col("__new")[version]
+    newer = now > was
+    if null_version_lowest:
+        newer = newer | (was.isNull() & now.isNotNull())
+    row = lambda side, kind: F.struct(*[F.col(side)[c].alias(c) for c in columns], F.lit(kind).alias("change_type"))
+    changes = F.when(F.col("__old").isNull(), F.array(row("__new", "insert"))).when(
+        newer, F.array(row("__old", "update_preimage"), row("__new", "update_postimage")))
+    return pairs.select(F.inline(changes))
+
+
 def high_watermark(df: DataFrame, col: str) -> Column:
     """The greatest ``col`` of ``df`` as a scalar-subquery column (null if empty)."""
     return df.agg(F.max(col)).scalar()

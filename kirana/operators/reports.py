@@ -212,6 +212,40 @@ def store_daily_sales(sales: DataFrame) -> DataFrame:
 
 
 # payments and time of sale ---------------------------------------------------------
+def sales_rollup(sales: DataFrame) -> DataFrame:
+    """Revenue, orders and buyers per store, city and company and in all, in one pass.
+
+    Sales are first added up by store and customer.  Buyers are counted anew at each level, as one
+    customer may buy in several stores.
+    """
+    place = ["source_system", "store_city", "store_id"]
+    bought = sales.groupBy(*place, "customer_id").agg(F.sum("total_amount").alias("revenue"),
+                                                      F.count("transaction_id").alias("orders"))
+    levels = {0: "store", 1: "city", 3: "company", 7: "total"}
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.grouping_id().cast("int"))
+    return bought.rollup(*place).agg(
+        name.alias("level"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("customers")).select("level", *place, "revenue", "orders", "customers")
+
+
+def store_trailing_revenue(sales: DataFrame) -> DataFrame:
+    """Each store's revenue by day, and over the 7 and 28 days that end with it.
+
+    Every day from a store's first sale to the last one anywhere has a row, so frames of rows are
+    frames of days.
+    """
+    daily = sales.groupBy("store_id", "transaction_date").agg(F.sum("total_amount").alias("revenue"))
+    spans = daily.groupBy("store_id").agg(F.min("transaction_date").alias("first"))
+    last = sales.agg(F.max("transaction_date")).scalar()
+    days = spans.select("store_id", F.explode(F.sequence("first", last)).alias("transaction_date"))
+    filled = days.join(daily, ["store_id", "transaction_date"], "left").select(
+        "store_id", F.col("transaction_date").alias("sales_date"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    line = Window.partitionBy("store_id").orderBy("sales_date")
+    return filled.withColumns({f"revenue_{n}d": F.sum("revenue").over(line.rowsBetween(1 - n, 0)).cast("decimal(28,2)")
+                               for n in (7, 28)})
+
+
 def payment_mix(sales: DataFrame) -> DataFrame:
     """Transactions and revenue per payment mode exactly as stored (null included)."""
     return sales.groupBy("payment_mode").agg(F.count(F.lit(1)).alias("txn_count"), revenue())

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from kirana.schemas import WIDE_COLUMNS
 
 
+#: Attributes of each dimension, key first, and their names in the wide table.
+CUSTOMER_ATTRIBUTES = {"customer_id": "customer_id", "full_name": "customer_name", "city": "customer_city",
+                       "state": "customer_state", "loyalty_segment": "loyalty_segment"}
+PRODUCT_ATTRIBUTES = {"product_id": "product_id", "product_name": "product_name", "category": "product_category",
+                      "brand": "product_brand", "unit_of_measure": "unit_of_measure"}
+STORE_ATTRIBUTES = {"store_id": "store_id", "store_name": "store_name", "city": "store_city",
+                    "state": "store_state", "store_type": "store_type"}
+
+
+def _renamed(dimension: DataFrame, attributes: dict[str, str]) -> DataFrame:
+    return dimension.select(*[F.col(c).alias(name) for c, name in attributes.items() if c in dimension.columns])
+
+
 def denormalize_sales(fact: DataFrame, customer: DataFrame, product: DataFrame,
                       store: DataFrame, calendar: DataFrame) -> DataFrame:
     """Inner-join each fact row to its customer, product, store and calendar day.
@@ -16,18 +29,12 @@ def denormalize_sales(fact: DataFrame, customer: DataFrame, product: DataFrame,
     come from the fact; dimension attributes are their current values.  The calendar
     has one row per day of a fixed range, so it is always broadcast; the other joins
     are left to adaptive execution, which broadcasts a dimension only when its
-    measured size is under the threshold.
+    measured size is under the threshold.  Columns that the inputs lack are missing from
+    the result, so narrow inputs give a narrow table.
     """
-    c = customer.select(
-        "customer_id", F.col("full_name").alias("customer_name"),
-        F.col("city").alias("customer_city"), F.col("state").alias("customer_state"),
-        "loyalty_segment")
-    p = product.select(
-        "product_id", "product_name", F.col("category").alias("product_category"),
-        F.col("brand").alias("product_brand"), "unit_of_measure")
-    s = store.select(
-        "store_id", "store_name", F.col("city").alias("store_city"),
-        F.col("state").alias("store_state"), "store_type")
+    c = _renamed(customer, CUSTOMER_ATTRIBUTES)
+    p = _renamed(product, PRODUCT_ATTRIBUTES)
+    s = _renamed(store, STORE_ATTRIBUTES)
     d = calendar.select(
         F.col("date_key").alias("transaction_date"), "year", "quarter", "month",
         "month_name", "day_name", "is_weekend", "fiscal_year")
@@ -35,4 +42,4 @@ def denormalize_sales(fact: DataFrame, customer: DataFrame, product: DataFrame,
                 .join(p, "product_id", "inner")
                 .join(s, "store_id", "inner")
                 .join(F.broadcast(d), "transaction_date", "inner"))
-    return wide.select(*WIDE_COLUMNS)
+    return wide.select(*[c for c in WIDE_COLUMNS if c in wide.columns])

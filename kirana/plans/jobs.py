@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,10 @@ from kirana.operators import dimensions as D
 from kirana.operators import facts as FX
 from kirana.operators import kpis
 from kirana.operators.conform import conform_source, conform_transactions, union_sources
+from kirana.operators.history import update_history
+from kirana.operators.keys import CREATED, SURROGATE_KEY, with_surrogate_keys
 from kirana.operators.merge import (
-    filter_after_watermark, high_watermark_value, merge_decisions, upsert_dimension,
-    upsert_dimension_protected, upsert_newer_wins,
+    filter_after_watermark, high_watermark_value, merge_changes, upsert_dimension, upsert_dimension_protected,
 )
 from kirana.operators.quality import enforce, gate_report
 from kirana.operators.star import denormalize_sales
@@ -43,6 +44,8 @@ TABLE_DESCRIPTIONS = {
     "dim_store": "Current stores of both companies, one row per store_id (type 1).",
     "dim_date": "Calendar, one row per day, with an April-to-March fiscal year.",
     "fact_sales": "Sales line items of both companies, newest version per transaction_id.",
+    "fact_changes": "Every sale that a daily load inserted or replaced, with old and new values.",
+    "customer_history": "Loyalty tier of each customer by period, the last one open (type 2).",
     "fact_quarantine": "Sales set aside instead of loaded, with the rule they broke.",
     "denormalized_sales": "Wide sales table: each sale with its customer's, product's, "
                           "store's and day's current attributes. It's rebuilt in full.",
@@ -63,54 +66,45 @@ WIDE_COLUMN_DESCRIPTIONS = {
 }
 
 
-def touched_days(current: DataFrame | None, clean: DataFrame,
-                 null_version_lowest: bool = False) -> DataFrame:
-    """Days a newer-wins merge of ``clean`` into ``current`` changes: the new dates of
-    entering rows and the old dates of the rows they replace."""
-    winners = merge_decisions(current, clean, "transaction_id", "last_updated_ts",
-                              null_version_lowest).filter(F.col("__wins"))
-    touched = winners.select("transaction_date")
-    if current is not None:
-        replaced = winners.filter(F.col("__stored")).select("transaction_id")
-        touched = touched.unionByName(
-            current.join(replaced, "transaction_id", "left_semi").select("transaction_date"))
-    return touched.filter(F.col("transaction_date").isNotNull()).distinct()
-
-
-def merge_into_fact(store: TableStore, current: DataFrame | None, clean: DataFrame,
-                    days: DataFrame, layer: str = SILVER, name: str = "fact_sales",
-                    null_version_lowest: bool = False) -> DataFrame:
-    """Persist a newer-wins merge of ``clean`` into the fact partitioned by day.
-
-    Only the touched days (``days``) are rewritten: their new contents are staged and
-    swapped in, and the predicate on the partition column prunes every other day from the
-    scans.  A touched day left with no rows is emptied.
+def apply_changes(store: TableStore, current: DataFrame | None, changes: DataFrame,
+                  layer: str = SILVER, name: str = "fact_sales") -> DataFrame:
+    """Carry out stored ``changes`` (see ``merge_changes``) on the fact partitioned by day.
+
+    Only the days that a change takes a row from or puts one on are rewritten: their new
+    contents are staged and swapped in, and the predicate on the partition column prunes
+    every other day from the scan.  A touched day left with no rows is emptied.
     """
-    merged = upsert_newer_wins(current, clean, "transaction_id", "last_updated_ts",
-                               null_version_lowest)
-    comment = TABLE_DESCRIPTIONS["fact_sales"]
+    replaced = F.col("change_type") == "update_preimage"
+    entering = changes.filter(~replaced).select(*S.SALES_COLUMNS)
     if current is None:
-        return store.replace(merged, layer, name, partition_by=["transaction_date"],
-                             comment=comment, durable=True)
-    day_list = sorted(r["transaction_date"] for r in days.collect())
-    if not day_list:
-        return store.read(layer, name).select(*S.SALES_COLUMNS)
-    store.replace_days(merged.filter(F.col("transaction_date").isin(day_list)), layer, name,
-                       "transaction_date", day_list)
+        return store.replace(entering, layer, name, partition_by=["transaction_date"],
+                             comment=TABLE_DESCRIPTIONS["fact_sales"], durable=True)
+    days = sorted(r[0] for r in changes.select("transaction_date").distinct().collect())
+    if days:
+        kept = current.filter(F.col("transaction_date").isin(days)).join(
+            changes.filter(replaced).select("transaction_id"), "transaction_id", "left_anti")
+        store.replace_days(kept.unionByName(entering), layer, name, "transaction_date", days)
     return store.read(layer, name).select(*S.SALES_COLUMNS)
 
 
 class Lakehouse:
-    """Stored lakehouse tables under ``root``, loaded from the raw tables in ``raw_dir``."""
+    """Stored lakehouse tables under ``root``, loaded from the raw tables in ``raw_dir``.
+
+    ``sources`` names the companies whose tables are landed and loaded, all by default.  With a
+    ``catalog_prefix`` of its own, a lake stands beside others in one catalog.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str,
                  settings: ModelSettings | None = None, min_rows: int = DEFAULT_MIN_ROWS,
-                 raw_format: str = "parquet", catalog_prefix: str = ""):
+                 raw_format: str = "parquet", catalog_prefix: str = "",
+                 sources: Sequence[str] = S.SOURCES):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir, file_format=raw_format)
         self.store = TableStore(spark, root, catalog_prefix=catalog_prefix)
         self.settings = settings or ModelSettings()
         self.min_rows = min_rows
+        self.sources = tuple(sources)
+        self.manifest = [e for e in S.MANIFEST if e.source_system in self.sources]
 
     # helpers -----------------------------------------------------------------------
     def table(self, layer: str, name: str) -> DataFrame | None:
@@ -124,13 +118,13 @@ class Lakehouse:
         return self.store.read(BRONZE, S.manifest_entry(source_system, entity).bronze_table)
 
     # bronze ------------------------------------------------------------------------
-    def land(self) -> DataFrame:
+    def land(self, entities: Sequence[str] | None = None) -> DataFrame:
         """Land every raw table unchanged with lineage columns; one summary row each.
 
-        All schemas are checked before the first write, so drift writes nothing.
+        ``entities`` limits this to some kinds of tables, such as customers.  All schemas are checked before the first write, so drift writes nothing.
         """
         checked = [(e, check_schema(self.raw.read_unchecked(e.table), self.raw.schemas[e.table],
-                                    e.table)) for e in S.MANIFEST]
+                                    e.table)) for e in self.manifest if entities is None or e.entity in entities]
         run_time = self.settings.run_time_col()
 
         def land_one(item):
@@ -153,7 +147,7 @@ class Lakehouse:
     # silver: dimensions ------------------------------------------------------------
     def _dimension_batch(self, entity: str) -> DataFrame:
         rows = union_sources(*[conform_source(self._bronze(src, entity), src, entity)
-                               for src in S.SOURCES])
+                               for src in self.sources])
         build = {"customers": D.customer_dimension, "products": D.product_dimension,
                  "stores": D.store_dimension}[entity]
         return build(rows, self.settings.run_time_col())
@@ -161,7 +155,8 @@ class Lakehouse:
     def build_dimension(self, entity: str, protected: Sequence[str] = ()) -> DataFrame:
         """Gate the conformed batch, then upsert it into the stored dimension.
 
-        Rows already stored keep their values in the ``protected`` columns.
+        Rows already stored keep their values in the ``protected`` columns.  Customers also
+        have a surrogate key and the time of their first load, which stay as they are.
         """
         name, key, gates = {
             "customers": ("dim_customer", "customer_id", D.customer_gates()),
@@ -171,11 +166,22 @@ class Lakehouse:
         batch = self._persist(self._dimension_batch(entity), f"{name}_batch")
         enforce(gate_report(batch, gates))
         current = self.table(SILVER, name)
+        if entity == "customers":
+            batch = with_surrogate_keys(batch, current, key, self.settings.run_time_col())
+            protected = [*protected, SURROGATE_KEY, CREATED]
         merged = (upsert_dimension_protected(current, batch, [key], list(protected))
                   if protected and current is not None else upsert_dimension(current, batch, [key]))
         return self.store.replace(merged, SILVER, name, comment=TABLE_DESCRIPTIONS[name],
                                   durable=True)
 
+    def record_loyalty(self, as_of: date, tiers: DataFrame | None = None) -> DataFrame:
+        """Bring the loyalty history up to date with the tiers of a day, by default the stored customers'."""
+        if tiers is None:
+            tiers = self.table(SILVER, "dim_customer")
+        history = update_history(self.table(SILVER, "customer_history"), tiers, "customer_id", "loyalty_segment", as_of)
+        return self.store.replace(history, SILVER, "customer_history", comment=TABLE_DESCRIPTIONS["customer_history"],
+                                  durable=True)
+
     def build_calendar(self) -> DataFrame:
         s = self.settings
         cal = D.date_dimension(self.spark, s.calendar_start, s.calendar_end,
@@ -194,7 +200,7 @@ class Lakehouse:
 
     def _sales_rows(self, entity: str) -> DataFrame:
         return union_sources(*[conform_transactions(self._bronze(src, entity), src)
-                               for src in S.SOURCES])
+                               for src in self.sources])
 
     def _write_quarantine(self, quarantined: DataFrame, load: str) -> None:
         """Keep the rows that a load sets aside, before it changes the fact.
@@ -211,7 +217,8 @@ class Lakehouse:
                                            & F.col("last_updated_ts").eqNullSafe(F.col("_version"))
                                            & (F.col("batch") == F.col("_batch")), "left_anti")
         rows = self._persist(quarantined.withColumn("load", F.lit(load)), "quarantine_batch")
-        self.store.append_partition(rows, SILVER, "fact_quarantine", "batch", "load")
+        self.store.append_partition(rows, SILVER, "fact_quarantine", "batch", "load",
+                                    comment=TABLE_DESCRIPTIONS["fact_quarantine"])
 
     # silver: fact ------------------------------------------------------------------
     def load_history(self) -> DataFrame:
@@ -245,24 +252,46 @@ class Lakehouse:
         classified = self._persist(self._classify(newest), "daily_classified")
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates(deduplicated=True)))
-        days = self._record_touched_months(current, clean)
-        self._write_quarantine(FX.quarantined_rows(classified, "daily"), f"after {watermark:%Y%m%d %H%M%S}"
-                               if watermark else "first")
-        return merge_into_fact(self.store, current, clean, days)
-
-    def _record_touched_months(self, current: DataFrame | None, clean: DataFrame) -> DataFrame:
-        """Days and months the merge changes: new dates of entering rows and old dates
-        of replaced rows.  Kept with the run so the fact and gold can be rewritten for
-        those days and months only; returns the touched days.  Months of earlier merges stay
-        listed until the gold tables have caught up with them."""
-        days = self._persist(touched_days(current, clean), "touched_days")
-        months = days.select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
+        load = self._load_name(after, watermark)
+        self._write_quarantine(FX.quarantined_rows(classified, "daily"), load)
+        changes = self._record_changes(merge_changes(current, clean, "transaction_id", "last_updated_ts"), load)
+        self._record_touched_months(changes)
+        return apply_changes(self.store, current, changes)
+
+    @staticmethod
+    def _load_name(rows: DataFrame, watermark: datetime | None) -> str:
+        """Name a load by where it starts and by what it brings.
+
+        A load that is run again after a stop has the same name; one with other files has another,
+        even from the same watermark.
+        """
+        held = rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")).first()
+        start = f"after {watermark:%Y%m%d %H%M%S}" if watermark else "first"
+        return f"{start} {held.n} {held.digest % (1 << 64):016x}"
+
+    def _record_changes(self, changes: DataFrame, load: str) -> DataFrame:
+        """Keep what a load changes in the fact beside it, before the fact is rewritten.
+
+        Copies of the fact elsewhere follow it by these rows.  A load without changes adds none.  A
+        load that stopped must be run again on the same files before others are loaded, as its
+        changes are listed already.
+        """
+        changes = self._persist(changes, "changes")
+        self.store.append_partition(changes.withColumn("load", F.lit(load)), SILVER, "fact_changes", "load",
+                                    comment=TABLE_DESCRIPTIONS["fact_changes"])
+        return changes
+
+    def _record_touched_months(self, changes: DataFrame) -> None:
+        """Keep the months that a load changes, so that gold can be rewritten for these only.
+
+        Months of earlier loads stay listed until the gold tables have caught up with them.
+        """
+        months = changes.select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
         earlier = self.table(WORK, "touched_months")
         if earlier is not None:
             months = months.unionByName(earlier.filter(~F.col("in_gold")).select("year", "month"))
         self.store.replace(months.distinct().withColumn("in_gold", F.lit(False)), WORK, "touched_months",
                            durable=True)
-        return days
 
     def touched_months(self) -> list[tuple[int, int]]:
         """(year, month) pairs touched since gold was last up to date; at most one per calendar month."""
@@ -329,10 +358,15 @@ class Lakehouse:
         return {name: publish_view(df, name) for name, df in views.items()}
 
     # entry points ------------------------------------------------------------------
-    def _counts(self, names: list[tuple[str, str, str]]) -> DataFrame:
+    def _counts(self, names: list[tuple[str, str, str]], by_name: bool = False) -> DataFrame:
+        """Rows of each table, read from its folder or by its name in the catalog."""
         parts = []
         for label, layer, name in names:
-            df = self.table(layer, name)
+            if by_name:
+                listed = self.store.catalog_name(layer, name)
+                df = self.spark.table(listed) if self.spark.catalog.tableExists(listed) else None
+            else:
+                df = self.table(layer, name)
             if df is None:  # a partitioned table without rows has no file
                 df = self.spark.range(0)
             elif name == "fact_quarantine":
@@ -342,7 +376,7 @@ class Lakehouse:
         return reduce(DataFrame.unionByName, parts)
 
     def _landed(self) -> list[tuple[str, str, str]]:
-        return [(e.bronze_table, BRONZE, e.bronze_table) for e in S.MANIFEST]
+        return [(e.bronze_table, BRONZE, e.bronze_table) for e in self.manifest]
 
     _SILVER_DIMS = [("dim_customer", SILVER, "dim_customer"), ("dim_product", SILVER, "dim_product"),
                     ("dim_store", SILVER, "dim_store"), ("dim_date", SILVER, "dim_date")]
@@ -367,9 +401,15 @@ class Lakehouse:
         self.load_history()
         self.build_wide()
         self.build_kpis()
-        return self._counts(self._landed() + self._SILVER_DIMS
-                            + [("fact_sales", SILVER, "fact_sales"),
-                               ("fact_quarantine", SILVER, "fact_quarantine")] + self._GOLD)
+        return self._counts(self._backfilled())
+
+    def _backfilled(self) -> list[tuple[str, str, str]]:
+        return (self._landed() + self._SILVER_DIMS + [("fact_sales", SILVER, "fact_sales"),
+                                                      ("fact_quarantine", SILVER, "fact_quarantine")] + self._GOLD)
+
+    def catalog_counts(self) -> DataFrame:
+        """Rows found under the catalog name of every table that a backfill writes."""
+        return self._counts(self._backfilled(), by_name=True)
 
     def daily_refresh(self) -> DataFrame:
         """Daily run after a backfill: land, upsert dimensions, merge the increment past

@@ -10,6 +10,7 @@ persist tables (``kirana.plans.jobs``) run the same operators step by step.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -25,10 +26,13 @@ from kirana.operators.conform import conform_source, conform_transactions, union
 from kirana.operators.merge import (
     filter_after_watermark, high_watermark, high_watermark_value, upsert_newer_wins,
 )
-from kirana.operators.star import denormalize_sales
+from kirana.operators.star import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES, denormalize_sales
 from kirana.settings import new_warehouse, shared_dir
 from kirana.sources.raw import RawTables
 
+#: What deduplication, quarantine and merging need of a sale.
+LOAD_COLUMNS = ("transaction_id", "customer_id", "product_id", "store_id", "last_updated_ts", "transaction_date")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -54,14 +58,21 @@ class SalesModel:
     each is computed once and the plans above them stay small; the watermark is read
     as a value and passed as a literal, which reaches the scans.  With
     ``materialize=False`` everything stays one lazy plan.
+
+    ``columns`` names the columns of S that are wanted.  Sales then carry these and what the
+    load itself needs (``LOAD_COLUMNS``), from the raw scan on, and so do the dimensions unless
+    ``whole_dimensions`` is set.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str,
-                 settings: ModelSettings | None = None, materialize: bool = True):
+                 settings: ModelSettings | None = None, materialize: bool = True,
+                 columns: Sequence[str] | None = None, whole_dimensions: bool = True):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.settings = settings or ModelSettings()
         self.materialize = materialize
+        self.columns = S.WIDE_COLUMNS if columns is None else tuple(columns)
+        self.whole_dimensions = whole_dimensions
         if materialize:
             shared_dir(spark)
 
@@ -82,7 +93,8 @@ class SalesModel:
     def _sales_rows(self, entity: str) -> DataFrame:
         parts = [conform_transactions(self.raw.read(S.manifest_entry(src, entity).table),
                                       src) for src in S.SOURCES]
-        return union_sources(*parts)
+        wanted = {*self.columns, *LOAD_COLUMNS}
+        return union_sources(*parts).select(*[c for c in S.SALES_COLUMNS if c in wanted])
 
     @cached_property
     def customer_rows(self) -> DataFrame:
@@ -107,17 +119,24 @@ class SalesModel:
         return self._sales_rows("sales_incremental")
 
     # dimensions ------------------------------------------------------------------
+    def _dimension(self, df: DataFrame, attributes: dict[str, str]) -> DataFrame:
+        """A stored dimension with its key (the first of ``attributes``) and the columns wanted in S."""
+        if not self.whole_dimensions:
+            key = next(iter(attributes))
+            df = df.select(*[c for c, name in attributes.items() if c == key or name in self.columns])
+        return self._keep(df)
+
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._keep(D.customer_dimension(self.customer_rows, self.settings.run_time_col()))
+        return self._dimension(D.customer_dimension(self.customer_rows, self.settings.run_time_col()), CUSTOMER_ATTRIBUTES)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep(D.product_dimension(self.product_rows, self.settings.run_time_col()))
+        return self._dimension(D.product_dimension(self.product_rows, self.settings.run_time_col()), PRODUCT_ATTRIBUTES)
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return self._keep(D.store_dimension(self.store_rows, self.settings.run_time_col()))
+        return self._dimension(D.store_dimension(self.store_rows, self.settings.run_time_col()), STORE_ATTRIBUTES)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -20,7 +20,8 @@ from kirana import schemas as S
 from kirana.operators import analysis as A
 from kirana.operators import approx as X
 from kirana.operators import reports as R
-from kirana.operators.merge import merge_decisions
+from kirana.operators.kpis import customer_segment_summary, monthly_revenue_by_category, store_performance
+from kirana.operators.visits import visit_sessions as sessions
 from kirana.plans.jobs import GOLD, SILVER, Lakehouse
 from kirana.plans.model import SalesModel
 from kirana.settings import new_warehouse
@@ -28,8 +29,21 @@ from kirana.settings import new_warehouse
 TEST_MIN_ROWS = 1_000
 
 
-def _model(spark: SparkSession, raw_dir: str) -> SalesModel:
-    return SalesModel(spark, raw_dir)
+def _model(spark: SparkSession, raw_dir: str, *columns: str, whole_dimensions: bool = True) -> SalesModel:
+    return SalesModel(spark, raw_dir, columns=columns or None, whole_dimensions=whole_dimensions)
+
+
+def _sales(spark: SparkSession, raw_dir: str, *columns: str) -> DataFrame:
+    """S with the given columns; no others are read from the raw tables or stored on the way."""
+    return _model(spark, raw_dir, *columns, whole_dimensions=False).sales
+
+
+#: Columns of S that the KPI tables are made of.
+MONTHLY_COLUMNS = ("transaction_id", "year", "month", "month_name", "fiscal_year", "customer_id", "product_category",
+                   "quantity", "total_amount", "source_system")
+STORE_COLUMNS = ("transaction_id", "store_id", "store_name", "store_city", "store_state", "store_type",
+                 "total_amount", "source_system")
+SEGMENT_COLUMNS = ("customer_id", "loyalty_segment", "total_amount", "source_system")
 
 
 def _lake(spark: SparkSession, raw_dir: str, label: str, min_rows: int = TEST_MIN_ROWS) -> Lakehouse:
@@ -38,150 +52,179 @@ def _lake(spark: SparkSession, raw_dir: str, label: str, min_rows: int = TEST_MI
 
 # reports over S -------------------------------------------------------------------
 def kpi_summary(spark, raw_dir):
-    return R.kpi_summary(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_id", "customer_id", "total_amount", "source_system")
+    return R.kpi_summary(sales)
 
 
 def scorecard(spark, raw_dir):
-    return R.scorecard(_model(spark, raw_dir).sales)
+    return R.scorecard(_sales(spark, raw_dir, "transaction_id", "customer_id", "total_amount"))
 
 
 def revenue_by_source(spark, raw_dir):
-    return R.revenue_by_source(_model(spark, raw_dir).sales)
+    return R.revenue_by_source(_sales(spark, raw_dir, "total_amount", "source_system"))
 
 
 def source_revenue_share(spark, raw_dir):
-    return R.source_revenue_share(_model(spark, raw_dir).sales)
+    return R.source_revenue_share(_sales(spark, raw_dir, "total_amount", "source_system"))
 
 
 def source_comparison_monthly(spark, raw_dir):
-    return R.source_comparison_monthly(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_id", "year", "month", "total_amount", "source_system")
+    return R.source_comparison_monthly(sales)
 
 
 def revenue_yoy_growth(spark, raw_dir):
-    return R.revenue_yoy_growth(_model(spark, raw_dir).sales)
+    return R.revenue_yoy_growth(_sales(spark, raw_dir, "year", "month", "total_amount", "source_system"))
 
 
 def category_trend(spark, raw_dir, categories: Sequence[str] = ("Beverages", "Snacks"),
                    year: int = 2024):
-    return R.category_trend(_model(spark, raw_dir).sales, categories, year)
+    sales = _sales(spark, raw_dir, "year", "month", "month_name", "product_category", "total_amount")
+    return R.category_trend(sales, categories, year)
 
 
 def payment_mix_by_source_month(spark, raw_dir):
-    return R.payment_mix_by_source_month(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "year", "month", "total_amount", "payment_mode", "source_system")
+    return R.payment_mix_by_source_month(sales)
 
 
 def sales_by_weekday_hour(spark, raw_dir):
-    return R.sales_by_weekday_hour(_model(spark, raw_dir).sales)
+    return R.sales_by_weekday_hour(_sales(spark, raw_dir, "transaction_ts", "day_name", "total_amount"))
 
 
 def revenue_by_category(spark, raw_dir):
-    return R.revenue_by_category(_model(spark, raw_dir).sales)
+    return R.revenue_by_category(_sales(spark, raw_dir, "product_category", "total_amount"))
 
 
 def fiscal_year_category_revenue(spark, raw_dir, fy: int = 2024):
-    return R.fiscal_year_category_revenue(_model(spark, raw_dir).sales, fy)
+    sales = _sales(spark, raw_dir, "fiscal_year", "product_category", "total_amount")
+    return R.fiscal_year_category_revenue(sales, fy)
 
 
 def filtered_category_sales(spark, raw_dir, year: int = 2024, quarter: int = 4,
                             source: str = "acquired", city: str = "Kavalipur"):
-    return R.filtered_category_sales(_model(spark, raw_dir).sales, year, quarter, source, city)
+    sales = _sales(spark, raw_dir, "year", "quarter", "source_system", "store_city", "product_category",
+                    "total_amount")
+    return R.filtered_category_sales(sales, year, quarter, source, city)
 
 
 def category_mix(spark, raw_dir):
-    return R.category_mix(_model(spark, raw_dir).sales)
+    return R.category_mix(_sales(spark, raw_dir, "product_category", "total_amount"))
 
 
 def category_share_by_source(spark, raw_dir):
-    return R.category_share_by_source(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "product_category", "total_amount", "source_system")
+    return R.category_share_by_source(sales)
 
 
 def top_category_by_basket(spark, raw_dir):
-    return R.top_category_by_basket(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_id", "product_category", "total_amount")
+    return R.top_category_by_basket(sales)
 
 
 def top_products(spark, raw_dir, k: int = 10):
-    return R.top_products(_model(spark, raw_dir).sales, k)
+    sales = _sales(spark, raw_dir, "product_id", "product_name", "product_category", "product_brand",
+                    "quantity", "total_amount")
+    return R.top_products(sales, k)
 
 
 def revenue_by_city(spark, raw_dir):
-    return R.revenue_by_city(_model(spark, raw_dir).sales)
+    return R.revenue_by_city(_sales(spark, raw_dir, "store_city", "total_amount"))
 
 
 def store_daily_sales(spark, raw_dir):
-    return R.store_daily_sales(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "store_id", "transaction_date", "quantity", "total_amount")
+    return R.store_daily_sales(sales)
 
 
 def payment_mix(spark, raw_dir):
-    return R.payment_mix(_model(spark, raw_dir).sales)
+    return R.payment_mix(_sales(spark, raw_dir, "total_amount", "payment_mode"))
 
 
 def customer_cohort_retention(spark, raw_dir):
-    m = _model(spark, raw_dir)
+    m = _model(spark, raw_dir, "transaction_date", "customer_id")
     return R.customer_cohort_retention(m.sales, m.dim_customer)
 
 
 def product_affinity(spark, raw_dir):
-    return R.product_affinity(_model(spark, raw_dir).sales)
+    return R.product_affinity(_sales(spark, raw_dir, "customer_id", "product_id"))
 
 
 def shared_product_comparison(spark, raw_dir):
-    m = _model(spark, raw_dir)
+    m = _model(spark, raw_dir, "product_id", "quantity", "total_amount")
     return R.shared_product_comparison(m.sales, m.dim_product)
 
 
+def sales_rollup(spark, raw_dir):
+    return R.sales_rollup(_sales(spark, raw_dir, "source_system", "store_city", "store_id", "transaction_id",
+                                 "customer_id", "total_amount"))
+
+
+def store_trailing_revenue(spark, raw_dir):
+    return R.store_trailing_revenue(_sales(spark, raw_dir, "store_id", "transaction_date", "total_amount"))
+
+
+def visit_sessions(spark, raw_dir, gap: str = "6 hours"):
+    return sessions(spark.read.parquet(f"{raw_dir}/events.parquet"), gap)
+
+
 def weekend_pattern(spark, raw_dir):
-    return R.weekend_pattern(_model(spark, raw_dir).sales)
+    return R.weekend_pattern(_sales(spark, raw_dir, "is_weekend", "total_amount"))
 
 
 def loyalty_customers_by_city(spark, raw_dir, segments: Sequence[str] = ("Gold", "Platinum")):
-    return R.loyalty_customers_by_city(_model(spark, raw_dir).sales, segments)
+    sales = _sales(spark, raw_dir, "customer_id", "customer_city", "loyalty_segment")
+    return R.loyalty_customers_by_city(sales, segments)
 
 
 def customer_lifetime_summary(spark, raw_dir):
-    return R.customer_lifetime_summary(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_id", "transaction_ts", "transaction_date", "customer_id",
+                    "quantity", "total_amount", "source_system")
+    return R.customer_lifetime_summary(sales)
 
 
 def new_vs_returning_customers(spark, raw_dir):
-    return R.new_vs_returning_customers(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_date", "year", "month", "customer_id", "source_system")
+    return R.new_vs_returning_customers(sales)
 
 
 def dormant_customers(spark, raw_dir, as_of: dt.date = dt.date(2025, 1, 8), days: int = 180):
-    m = _model(spark, raw_dir)
+    m = _model(spark, raw_dir, "transaction_date", "customer_id")
     return R.dormant_customers(m.sales, m.dim_customer, as_of, days)
 
 
 # reports over the KPI tables --------------------------------------------------------
 def revenue_trend(spark, raw_dir):
-    return R.revenue_trend(_model(spark, raw_dir).monthly)
+    return R.revenue_trend(monthly_revenue_by_category(_sales(spark, raw_dir, *MONTHLY_COLUMNS)))
 
 
 def revenue_trend_by_source(spark, raw_dir):
-    return R.revenue_trend_by_source(_model(spark, raw_dir).monthly)
+    return R.revenue_trend_by_source(monthly_revenue_by_category(_sales(spark, raw_dir, *MONTHLY_COLUMNS)))
 
 
 def top_stores(spark, raw_dir, k: int = 10):
-    return R.top_stores(_model(spark, raw_dir).store_performance, k)
+    return R.top_stores(store_performance(_sales(spark, raw_dir, *STORE_COLUMNS)), k)
 
 
 def top_stores_in_city(spark, raw_dir, city: str = "Kavalipur", k: int = 5):
-    return R.top_stores_in_city(_model(spark, raw_dir).store_performance, city, k)
+    return R.top_stores_in_city(store_performance(_sales(spark, raw_dir, *STORE_COLUMNS)), city, k)
 
 
 def store_rank_within_city(spark, raw_dir):
-    return R.store_rank_within_city(_model(spark, raw_dir).store_performance)
+    return R.store_rank_within_city(store_performance(_sales(spark, raw_dir, *STORE_COLUMNS)))
 
 
 def loyalty_breakdown(spark, raw_dir):
-    return R.loyalty_breakdown(_model(spark, raw_dir).segments)
+    return R.loyalty_breakdown(customer_segment_summary(_sales(spark, raw_dir, *SEGMENT_COLUMNS)))
 
 
 # load monitoring ------------------------------------------------------------------
 def load_audit(spark, raw_dir):
-    return R.load_audit(_model(spark, raw_dir).fact)
+    return R.load_audit(_model(spark, raw_dir, "source_system", whole_dimensions=False).fact)
 
 
 def fact_high_watermark(spark, raw_dir):
-    return R.fact_high_watermark(_model(spark, raw_dir).history_fact)
+    return R.fact_high_watermark(_model(spark, raw_dir, "last_updated_ts", whole_dimensions=False).history_fact)
 
 
 def fact_history_gate_report(spark, raw_dir, min_rows: int = TEST_MIN_ROWS):
@@ -260,15 +303,16 @@ def correction_impact(spark, raw_dir):
 
 # approximate ----------------------------------------------------------------------
 def approx_monthly_unique_customers(spark, raw_dir):
-    return X.approx_monthly_unique_customers(_model(spark, raw_dir).sales)
+    sales = _sales(spark, raw_dir, "transaction_date", "year", "month", "customer_id", "source_system")
+    return X.approx_monthly_unique_customers(sales)
 
 
 def approx_basket_value_quantiles(spark, raw_dir):
-    return X.approx_value_quantiles(_model(spark, raw_dir).sales)
+    return X.approx_value_quantiles(_sales(spark, raw_dir, "total_amount", "source_system"))
 
 
 def approx_top_products(spark, raw_dir, share: float = 0.01):
-    return X.heavy_hitters(_model(spark, raw_dir).sales, "product_id", share)
+    return X.heavy_hitters(_sales(spark, raw_dir, "product_id"), "product_id", share)
 
 
 # table builds (write into a fresh warehouse) ----------------------------------------
@@ -283,7 +327,30 @@ def _dimension(spark, raw_dir, entity):
 
 
 def build_dim_customer(spark, raw_dir):
-    return _dimension(spark, raw_dir, "customers")
+    return _dimension(spark, raw_dir, "customers").select(*S.CUSTOMER.names)
+
+
+def customer_surrogate_keys(spark, raw_dir):
+    """Every customer's key, and the key after a first load that only had the acquirer's customers."""
+    root = new_warehouse(spark, "keys")
+    keys = []
+    for sources in ([S.ACQUIRER], S.SOURCES):
+        lake = Lakehouse(spark, raw_dir, root, sources=sources)
+        lake.land(["customers"])
+        keys.append(lake.store.replace(lake.build_dimension("customers").select("customer_id", "surrogate_key"),
+                                       "_work", f"keys_{len(sources)}"))
+    return keys[1].join(keys[0].withColumnRenamed("surrogate_key", "first_load_key"), "customer_id", "left")
+
+
+def company_lakes(spark, raw_dir, min_rows: int = 100):
+    """Rows of every table in the lakes of the two companies, which stand apart in one catalog."""
+    lakes = [Lakehouse(spark, raw_dir, new_warehouse(spark, company), min_rows=min_rows, catalog_prefix=f"{company}_",
+                       sources=[company]) for company in S.SOURCES]
+    for lake in lakes:
+        lake.backfill()
+    first, second = (lake.catalog_counts().select(F.lit(lake.sources[0]).alias("lake"), "table_name", "row_count")
+                     for lake in lakes)
+    return first.unionByName(second)
 
 
 def build_dim_product(spark, raw_dir):
@@ -313,6 +380,16 @@ def load_fact_increment(spark, raw_dir):
     return lake.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
 
 
+def fact_change_feed(spark, raw_dir):
+    """Every sale that the daily load inserts into the stored history or replaces there."""
+    lake = _history_loaded(spark, raw_dir, "changes")
+    lake.load_increment()
+    columns = ["transaction_id", "change_type", *S.SALES_COLUMNS[1:]]
+    feed = lake.table(SILVER, "fact_changes")
+    return feed.select(*columns) if feed is not None else spark.createDataFrame(
+        [], S.SALES).withColumn("change_type", F.lit("insert")).select(*columns)
+
+
 def _refreshed(spark, raw_dir, label) -> Lakehouse:
     lake = _history_loaded(spark, raw_dir, label)
     lake.load_increment()
@@ -411,7 +488,9 @@ def stream_store_daily_revenue(spark, raw_dir):
 # models -------------------------------------------------------------------------------
 def customer_rfm_clusters(spark, raw_dir, k: int = 4):
     from kirana.operators.modeling import customer_rfm_clusters as clusters
-    return clusters(_model(spark, raw_dir).sales, k)
+    sales = _sales(spark, raw_dir, "transaction_date", "customer_id", "source_system", "store_id",
+                    "product_category", "total_amount", "quantity")
+    return clusters(sales, k)
 
 
 def loyalty_segment_classifier(spark, raw_dir):
@@ -422,4 +501,5 @@ def loyalty_segment_classifier(spark, raw_dir):
 
 def store_daily_revenue_forecast(spark, raw_dir, horizon_days: int = 28):
     from kirana.operators.modeling import store_daily_revenue_forecast as forecast
-    return forecast(_model(spark, raw_dir).sales, horizon_days)
+    sales = _sales(spark, raw_dir, "store_id", "source_system", "transaction_date", "total_amount")
+    return forecast(sales, horizon_days)

@@ -14,14 +14,18 @@ def _read(name: str) -> str:
     return resources.files("kirana.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def over_model(query: str) -> str:
+    """A query on the sales model's tables; it may begin with a comma and further tables."""
+    return _read("model").rstrip().rstrip(",") + "\n" + query
+
+
 def reference_queries() -> dict[str, str]:
     folder = resources.files("kirana.plans").joinpath("sql")
     if not folder.is_dir():
         return {}
-    model = _read("model")
     out = {}
     for item in sorted(folder.iterdir()):
         name = item.name.removesuffix(".sql")
         if item.name.endswith(".sql") and name != "model":
-            out[name] = model.rstrip().rstrip(",") + "\n" + item.read_text()
+            out[name] = over_model(item.read_text())
     return out

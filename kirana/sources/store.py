@@ -178,10 +178,12 @@ class TableStore:
             self.spark.catalog.createTable(fq, path=self.path(layer, name), source="parquet",
                                            schema=schema, description=comment or "")
 
-    def append_partition(self, df: DataFrame, layer: str, name: str, *partition: str) -> None:
+    def append_partition(self, df: DataFrame, layer: str, name: str, *partition: str, comment: str | None = None) -> None:
         """Replace only the partitions of ``partition`` present in ``df``."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition).parquet(self.path(layer, name)))
+        if self.register and not self._is_ours(layer, name) and self.read(layer, name) is not None:
+            self._register(layer, name, comment, True, df.schema)
         self._refresh_partitions(layer, name)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kirana import schemas as S
 from kirana.operators import facts as FX
 from kirana.operators.conform import conform_transactions, union_sources
-from kirana.operators.merge import merge_decisions, upsert_newer_wins
+from kirana.operators.merge import merge_changes, merge_decisions, upsert_newer_wins
 from kirana.sources.store import TableStore
 
 VERSION = "last_updated_ts"
@@ -78,7 +78,7 @@ def fact_upsert_batch(store: TableStore, layer: str, name: str) -> Callable[[Dat
     Per key the greatest version wins (null lowest) and the stored row wins ties;
     replaying a batch changes nothing.  Only the days a batch touches are rewritten.
     """
-    from kirana.plans.jobs import merge_into_fact, touched_days
+    from kirana.plans.jobs import apply_changes
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # quarantined rows go to their own partition per micro-batch: a replay overwrites it
@@ -91,9 +91,8 @@ def fact_upsert_batch(store: TableStore, layer: str, name: str) -> Callable[[Dat
         current = store.read(layer, name)
         if current is not None:
             current = current.select(*S.SALES_COLUMNS)
-        days = store.replace(touched_days(current, clean, null_version_lowest=True),
-                             "_work", f"{name}_stream_days")
-        merge_into_fact(store, current, clean, days, layer, name, null_version_lowest=True)
+        changes = merge_changes(current, clean, "transaction_id", VERSION, null_version_lowest=True)
+        apply_changes(store, current, store.replace(changes, "_work", f"{name}_stream_changes"), layer, name)
     return apply
 
 

@@ -12,7 +12,7 @@ from kirana.schemas import RAW_SCHEMAS
 def duck_connection(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_SCHEMAS:
+    for name in [*RAW_SCHEMAS, "events"]:
         path = os.path.join(raw_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

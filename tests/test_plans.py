@@ -39,3 +39,16 @@ def test_report_reads_only_needed_columns(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "s"))
     plan = physical(stored.groupBy("payment_mode").agg(F.sum("total_amount")))
     assert "ReadSchema: struct<total_amount:decimal(18,2),payment_mode:string>" in plan
+
+
+def test_a_report_stores_only_the_columns_it_needs(spark):
+    from kirana.plans.model import LOAD_COLUMNS, SalesModel
+    wanted = ("year", "quarter", "source_system", "store_city", "product_category", "total_amount")
+    model = SalesModel(spark, data_dir("sf0.001"), columns=wanted, whole_dimensions=False)
+    for stored in (model.history_classified.drop("reason"), model.daily_classified.drop("reason"), model.fact):
+        assert set(stored.columns) == {*LOAD_COLUMNS, "source_system", "total_amount"}
+    assert (model.dim_customer.columns, model.dim_store.columns) == (["customer_id"], ["store_id", "city"])
+    assert set(wanted) <= set(model.sales.columns)
+    lazy = SalesModel(spark, data_dir("sf0.001"), columns=wanted, whole_dimensions=False, materialize=False)
+    plan = lazy.history_fact._jdf.queryExecution().executedPlan().toString()
+    assert "payment_mode" not in plan and "qty" not in plan and "total_amount" in plan

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 # Queries that write whole warehouses; checked at the smallest scale.
 STORED = {"build_monthly_revenue_by_category", "build_store_performance",
           "build_customer_segment_summary", "build_denormalized_sales",
-          "load_fact_increment", "load_fact_history"}
+          "load_fact_increment", "load_fact_history", "fact_change_feed"}
 REFERENCE = reference_queries()
 
 
