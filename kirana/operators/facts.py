@@ -67,11 +67,11 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).drop("reason")
 
 
-def quarantined_rows(classified: DataFrame, batch: str) -> DataFrame:
-    """Quarantine records: transaction_id, batch, source_system, reason, last_updated_ts."""
+def quarantined_rows(classified: DataFrame, batch: str, *more: str) -> DataFrame:
+    """Quarantine records: transaction_id, batch, source_system, reason, last_updated_ts, and ``more`` columns."""
     return (classified.filter(F.col("reason").isNotNull())
             .select("transaction_id", F.lit(batch).alias("batch"), "source_system",
-                    "reason", "last_updated_ts"))
+                    "reason", "last_updated_ts", *more))
 
 
 def fact_gates(min_rows: int | None = None, dims: dict[str, DataFrame] | None = None,

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana import schemas as S
@@ -227,7 +227,7 @@ class Lakehouse:
         classified = self._persist(self._classify(newest), "history_classified")
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates(self.min_rows, deduplicated=True)))
-        self._write_quarantine(FX.quarantined_rows(classified, "history"), "history")
+        self._write_quarantine(FX.quarantined_rows(classified, "history", "customer_id"), "history")
         return self.store.replace(clean, SILVER, "fact_sales", partition_by=["transaction_date"],
                                   comment=TABLE_DESCRIPTIONS["fact_sales"], durable=True)
 
@@ -253,7 +253,7 @@ class Lakehouse:
         clean = FX.clean_rows(classified)
         enforce(gate_report(clean, FX.fact_gates(deduplicated=True)))
         load = self._load_name(after, watermark)
-        self._write_quarantine(FX.quarantined_rows(classified, "daily"), load)
+        self._write_quarantine(FX.quarantined_rows(classified, "daily", "customer_id"), load)
         changes = self._record_changes(merge_changes(current, clean, "transaction_id", "last_updated_ts"), load)
         self._record_touched_months(changes)
         return apply_changes(self.store, current, changes)
@@ -357,6 +357,45 @@ class Lakehouse:
                  "v_category_mix": R.category_mix(sales)}
         return {name: publish_view(df, name) for name, df in views.items()}
 
+    # erasure -----------------------------------------------------------------------
+    def erase_customers(self, ids: DataFrame) -> DataFrame:
+        """Remove every row of the customers listed in ``customer_id`` of ``ids`` from all layers.
+
+        Of the fact only days with such sales are rewritten.  The KPI tables then follow the sales
+        that are left.  Returns (table_name, rows_removed, rows_left).  Ids found nowhere change
+        nothing.  Copies under ``_staging`` and ``_work`` hold old rows until they are deleted by hand.
+        """
+        ids = self._persist(ids.select(F.col("customer_id").alias("_id")).filter("_id is not null").distinct(), "erased")
+        bronze = [(BRONZE, e.bronze_table, "cust_no" if e.source_system == S.ACQUIRED else "customer_id")
+                  for e in self.manifest if e.entity == "customers" or e.entity.startswith("sales")]
+        silver = [(SILVER, name, "customer_id") for name in ("dim_customer", "fact_sales", "fact_quarantine")]
+        kept_apart = [(SILVER, name, "customer_id") for name in ("fact_changes", "customer_history")]
+        counts = []
+        for layer, name, column in [*bronze, *silver, (GOLD, "denormalized_sales", "customer_id"), *kept_apart]:
+            table = self.table(layer, name)
+            removed = left = 0
+            if table is not None:
+                is_listed = F.col(column).cast("string") == F.col("_id")
+                removed = table.join(ids, is_listed, "left_semi").count()
+                left = table.count() - removed
+                if removed:
+                    self._remove(table, layer, name, ids, is_listed)
+            if (layer, name, column) not in kept_apart:
+                counts.append((name, removed, left))
+        self.build_kpis()
+        return self.spark.createDataFrame(counts, "table_name string, rows_removed long, rows_left long")
+
+    def _remove(self, table: DataFrame, layer: str, name: str, ids: DataFrame, is_listed: Column) -> None:
+        """Rewrite a table without the listed rows; of the fact, only the days that have some."""
+        kept = table.join(ids, is_listed, "left_anti")
+        if name == "fact_sales":
+            hit = table.join(ids, is_listed, "left_semi").select("transaction_date").distinct()
+            days = sorted(r[0] for r in hit.collect())
+            self.store.replace_days(kept.filter(F.col("transaction_date").isin(days)), layer, name, "transaction_date", days)
+            return
+        partitions = {"fact_quarantine": ["batch", "load"], "fact_changes": ["load"]}.get(name, [])
+        self.store.replace(kept, layer, name, partition_by=partitions, comment=TABLE_DESCRIPTIONS.get(name), durable=True)
+
     # entry points ------------------------------------------------------------------
     def _counts(self, names: list[tuple[str, str, str]], by_name: bool = False) -> DataFrame:
         """Rows of each table, read from its folder or by its name in the catalog."""

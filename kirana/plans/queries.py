@@ -439,6 +439,14 @@ def daily_refresh(spark, raw_dir, min_rows: int = TEST_MIN_ROWS):
     return lake.daily_refresh()
 
 
+def erase_customers(spark, raw_dir, suffix: str = "07"):
+    """What is removed and left when the customers whose id ends in ``suffix`` ask to be erased."""
+    lake = _lake(spark, raw_dir, "erase")
+    lake.backfill()
+    lake.daily_refresh()
+    return lake.erase_customers(lake.table(SILVER, "dim_customer").filter(F.col("customer_id").endswith(suffix)))
+
+
 def refresh_gold_touched_months(spark, raw_dir):
     lake = _lake(spark, raw_dir, "touched")
     lake.backfill()
@@ -474,6 +482,14 @@ def stream_quarantine(spark, raw_dir):
     return spark.read.parquet(f"{root}/silver/stream_quarantine")
 
 
+def stream_event_counts(spark, raw_dir, delay: str = "1 hour"):
+    from kirana.sources.store import TableStore
+    from kirana.streaming.events import event_counts, event_stream, start_event_counts
+    store = TableStore(spark, new_warehouse(spark, "stream-events"), register=False)
+    start_event_counts(event_stream(spark, raw_dir), store, f"{store.root}/_checkpoints/events", delay).awaitTermination()
+    return event_counts(store)
+
+
 def stream_store_daily_revenue(spark, raw_dir):
     from kirana.sources.store import TableStore
     from kirana.streaming.daily import daily_stream, start_store_daily_revenue

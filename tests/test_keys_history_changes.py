@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kirana import schemas as S
@@ -115,3 +116,55 @@ def test_lakes_of_single_companies_stand_apart(spark):
         (e.source_system, e.bronze_table): raw[e.table] for e in S.MANIFEST}
     names = {name for lake, name in counts if lake == S.ACQUIRER and not name.startswith("acqui")}
     assert len(names) == 10 and all(counts[(lake, name)] > 0 for lake in S.SOURCES for name in names)
+
+
+def test_erased_customers_leave_no_trace_and_others_stay(spark):
+    lake = Lakehouse(spark, data_dir("sf0.001"), new_warehouse(spark, "erase"), min_rows=100)
+    lake.backfill()
+    lake.load_increment()
+    lake.record_loyalty(dt.date(2025, 1, 1))
+    lake.build_wide()
+    tables = {name: (layer, column) for layer, name, column in [
+        ("bronze", "acquirer_customers", "customer_id"), ("bronze", "acquired_customers", "cust_no"),
+        ("bronze", "acquirer_sales_historical", "customer_id"), ("bronze", "acquired_sales_historical", "cust_no"),
+        ("bronze", "acquirer_sales_incremental", "customer_id"), ("bronze", "acquired_sales_incremental", "cust_no"),
+        (SILVER, "dim_customer", "customer_id"), (SILVER, "fact_sales", "customer_id"),
+        (SILVER, "fact_quarantine", "customer_id"), ("gold", "denormalized_sales", "customer_id")]}
+    more = {"fact_changes": (SILVER, "customer_id"), "customer_history": (SILVER, "customer_id")}
+    listed = lambda r, column: str(r[column]).endswith("7")
+    held = lambda: {n: [r.asDict() for r in lake.table(layer, n).collect()] for n, (layer, _) in {**tables, **more}.items()}
+    before = held()
+    ids = lake.table(SILVER, "dim_customer").filter("customer_id like '%7'").select("customer_id")
+    ids = ids.unionByName(lake.table("bronze", "acquirer_sales_historical").filter("customer_id like '%7'").select("customer_id"))
+    ids = ids.unionByName(lake.table("bronze", "acquired_sales_historical").selectExpr("string(cust_no) customer_id").filter("customer_id like '%7'"))
+    ids = ids.unionByName(lake.table("bronze", "acquirer_sales_incremental").filter("customer_id like '%7'").select("customer_id"))
+    ids = ids.unionByName(lake.table("bronze", "acquired_sales_incremental").selectExpr("string(cust_no) customer_id").filter("customer_id like '%7'"))
+    ids = lake.store.replace(ids, "_work", "asked")
+    counts = {r.table_name: (r.rows_removed, r.rows_left) for r in lake.erase_customers(ids).collect()}
+    after = held()
+    for name, (_, column) in {**tables, **more}.items():
+        kept = [r for r in before[name] if r[column] is None or not listed(r, column)]
+        assert Counter(map(str, after[name])) == Counter(map(str, kept)), name
+        if name in tables:
+            assert counts[name] == (len(before[name]) - len(kept), len(kept))
+    assert lake.table("gold", "store_performance").agg(F.sum("revenue")).first()[0] == sum(
+        r["total_amount"] for r in after["denormalized_sales"] if r["total_amount"] is not None)
+    assert {r.rows_removed for r in lake.erase_customers(ids).collect()} == {0}
+
+
+def test_event_counts_do_not_depend_on_batches_or_a_restart(spark):
+    from kirana.sources.store import TableStore
+    from kirana.streaming.events import event_counts, event_stream, start_event_counts
+    events = spark.read.parquet(f"{data_dir('sf0.001')}/events.parquet")
+    folder = new_warehouse(spark, "events")
+    store = TableStore(spark, f"{folder}/lake", register=False)
+    for part in range(3):
+        # The newest events come first, so all later ones are late.
+        late = F.ntile(3).over(Window.orderBy(F.desc_nulls_last("ts"))) == part + 1
+        events.withColumn("late", late).filter("late").drop("late").repartition(2).write.mode("append").parquet(
+            f"{folder}/in/events.parquet")
+        start_event_counts(event_stream(spark, f"{folder}/in"), store, f"{folder}/progress").awaitTermination()
+    found = {(r.hour_start, r.event_type): (r.events, r.late_events) for r in event_counts(store).collect()}
+    want = Counter((r.ts.replace(minute=0, second=0, microsecond=0), r.event_type) for r in events.collect() if r.ts)
+    assert {k: n for k, (n, _) in found.items()} == want
+    assert all(0 <= late <= n for n, late in found.values()) and sum(late for _, late in found.values()) > want.total() / 2
