@@ -133,7 +133,7 @@ def revenue_by_city(spark, raw_dir):
 
 
 def store_daily_sales(spark, raw_dir):
-    sales = _sales(spark, raw_dir, "store_id", "transaction_date", "quantity", "total_amount")
+    sales = _sales(spark, raw_dir, "source_system", "store_id", "transaction_date", "quantity", "total_amount")
     return R.store_daily_sales(sales)
 
 
