@@ -197,7 +197,7 @@ def shingle_hashes(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarr
 def signatures(batches: Iterable[pa.RecordBatch], shingle: int, side: int, rows: int) -> Iterator[pa.RecordBatch]:
     """For each text the size and a digest of its shingle set, and its two collections of keys."""
     seeds = mix(np.arange(1, 2 * side * rows + 1, dtype=np.uint64) * np.uint64(WORD_BASE))
-    for batch in (c for b in batches for c in chunks(b, "text", 1 << 20)):
+    for batch in (c for b in batches for c in chunks(b, "text", 1 << 19)):
         found, first = shingle_hashes(batch.column("text"), shingle)
         size = np.diff(first)
         full = np.flatnonzero(size)
@@ -224,7 +224,7 @@ def signatures(batches: Iterable[pa.RecordBatch], shingle: int, side: int, rows:
 def differences(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Shingles in which each member and its centre differ, and minhashes of them."""
     seeds = mix(np.arange(1, MARKS + 1, dtype=np.uint64) * np.uint64(WORD_BASE))[:, None]
-    for batch in (c for b in batches for c in chunks(b, "text", 2 << 20)):
+    for batch in (c for b in batches for c in chunks(b, "text", 1 << 19)):
         own, bases = (shingle_hashes(batch.column(name), shingle) for name in ("text", "base"))
         size, common, differ, apart, marks = [], [], [], [], []
         for k in range(len(batch)):

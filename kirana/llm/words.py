@@ -28,7 +28,7 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
 #: Values hashed at a time.
-BLOCK = 1 << 19
+BLOCK = 1 << 16
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
