@@ -228,22 +228,42 @@ def sales_rollup(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers")).select("level", *place, "revenue", "orders", "customers")
 
 
-def store_trailing_revenue(sales: DataFrame) -> DataFrame:
-    """Each store's revenue by day, and over the 7 and 28 days that end with it.
-
-    Every day from a store's first sale to the last one anywhere has a row, so frames of rows are
-    frames of days.
-    """
+def _store_days(sales: DataFrame) -> DataFrame:
+    """Revenue by store and day, with a row for every day from a store's first sale to the last one anywhere."""
     daily = sales.groupBy("store_id", "transaction_date").agg(F.sum("total_amount").alias("revenue"))
     spans = daily.groupBy("store_id").agg(F.min("transaction_date").alias("first"))
     last = sales.agg(F.max("transaction_date")).scalar()
     days = spans.select("store_id", F.explode(F.sequence("first", last)).alias("transaction_date"))
-    filled = days.join(daily, ["store_id", "transaction_date"], "left").select(
+    return days.join(daily, ["store_id", "transaction_date"], "left").select(
         "store_id", F.col("transaction_date").alias("sales_date"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+
+
+def store_trailing_revenue(sales: DataFrame) -> DataFrame:
+    """Each store's revenue by day, and over the 7 and 28 days that end with it.
+
+    Days without sales have rows too, so frames of rows are frames of days.
+    """
     line = Window.partitionBy("store_id").orderBy("sales_date")
-    return filled.withColumns({f"revenue_{n}d": F.sum("revenue").over(line.rowsBetween(1 - n, 0)).cast("decimal(28,2)")
-                               for n in (7, 28)})
+    return _store_days(sales).withColumns({
+        f"revenue_{n}d": F.sum("revenue").over(line.rowsBetween(1 - n, 0)).cast("decimal(28,2)") for n in (7, 28)})
+
+
+def store_daily_sales_alerts(sales: DataFrame, weeks: int = 26) -> DataFrame:
+    """Store-days with revenue outside what the store took on that weekday in the ``weeks`` before.
+
+    A day is judged by earlier days alone, and only once there are ``weeks`` of them, so later sales
+    never change an alert that was given.
+    """
+    before = (Window.partitionBy("store_id", F.weekday("sales_date")).orderBy("sales_date")
+              .rowsBetween(-weeks, -1))
+    judged = _store_days(sales).withColumns({
+        "usual_low": F.min("revenue").over(before), "usual_high": F.max("revenue").over(before),
+        "__earlier": F.count("revenue").over(before)}).filter(F.col("__earlier") == weeks)
+    alert = (F.when(F.col("revenue") > F.col("usual_high"), "high")
+             .when(F.col("revenue") < F.col("usual_low"), "low"))
+    return (judged.withColumn("alert", alert).filter("alert is not null")
+            .select("store_id", "sales_date", "revenue", "usual_low", "usual_high", "alert"))
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:

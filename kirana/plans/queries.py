@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ from kirana.operators import analysis as A
 from kirana.operators import approx as X
 from kirana.operators import reports as R
 from kirana.operators.kpis import customer_segment_summary, monthly_revenue_by_category, store_performance
+from kirana.operators.percentiles import exact_percentiles
+from kirana.operators.profile import profile_table
 from kirana.operators.visits import visit_sessions as sessions
 from kirana.plans.jobs import GOLD, SILVER, Lakehouse
 from kirana.plans.model import SalesModel
 from kirana.settings import new_warehouse
+from kirana.sources.raw import RawTables
 
 TEST_MIN_ROWS = 1_000
 
@@ -164,6 +168,10 @@ def store_trailing_revenue(spark, raw_dir):
     return R.store_trailing_revenue(_sales(spark, raw_dir, "store_id", "transaction_date", "total_amount"))
 
 
+def store_daily_sales_alerts(spark, raw_dir, weeks: int = 26):
+    return R.store_daily_sales_alerts(_sales(spark, raw_dir, "store_id", "transaction_date", "total_amount"), weeks)
+
+
 def visit_sessions(spark, raw_dir, gap: str = "6 hours"):
     return sessions(spark.read.parquet(f"{raw_dir}/events.parquet"), gap)
 
@@ -257,6 +265,13 @@ def schema_drift_check(spark, raw_dir):
     return A.schema_drift_report(spark, tables, m.raw.schemas)
 
 
+def profile_raw_sources(spark, raw_dir):
+    """Every column of every raw table of both companies: nulls, blanks, distinct values and range."""
+    raw = RawTables(spark, raw_dir)
+    return reduce(DataFrame.unionByName, [profile_table(raw.read_unchecked(entry.table), entry.table)
+                                          for entry in S.MANIFEST])
+
+
 def duplicate_transaction_report(spark, raw_dir):
     m = _model(spark, raw_dir)
     parts = []
@@ -311,6 +326,11 @@ def approx_basket_value_quantiles(spark, raw_dir):
     return X.approx_value_quantiles(_sales(spark, raw_dir, "total_amount", "source_system"))
 
 
+def exact_basket_percentiles(spark, raw_dir, percents: Sequence[int] = (50, 90, 99)):
+    return exact_percentiles(_sales(spark, raw_dir, "source_system", "total_amount"), "source_system", "total_amount",
+                             percents)
+
+
 def approx_top_products(spark, raw_dir, share: float = 0.01):
     return X.heavy_hitters(_sales(spark, raw_dir, "product_id"), "product_id", share)
 
