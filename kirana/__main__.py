@@ -1,7 +1,7 @@
-"""Command line: ``python -m kirana {backfill,daily-refresh,report} ...``.
+"""Command line: ``python -m kirana {backfill,daily-refresh,undo-daily-load,report} ...``.
 
 A scheduler runs ``backfill`` once and ``daily-refresh`` every day (safe to rerun);
-``report`` prints any named query over a raw export folder.
+``undo-daily-load`` takes the last refresh back, and ``report`` prints any named query over a raw export folder.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--raw", required=True, help="folder of the raw export tables")
         p.add_argument("--root", required=True, help="lakehouse root folder")
         p.add_argument("--min-rows", type=int, default=50_000)
+    undo = sub.add_parser("undo-daily-load")
+    undo.add_argument("--root", required=True, help="lakehouse root folder")
     r = sub.add_parser("report")
     r.add_argument("name", help="named query, e.g. kpi_summary")
     r.add_argument("--raw", required=True)
@@ -35,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
         fn(spark, args.raw).show(args.rows, truncate=False)
         return 0
     from kirana.plans.jobs import Lakehouse
+    if args.command == "undo-daily-load":
+        print(Lakehouse(spark, "", args.root).undo_daily_load().count(), "sales left")
+        return 0
     lake = Lakehouse(spark, args.raw, args.root, min_rows=args.min_rows)
     counts = lake.backfill() if args.command == "backfill" else lake.daily_refresh()
     counts.show(50, truncate=False)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.temporal import ntz_literal
@@ -117,6 +117,20 @@ def merge_changes(target: DataFrame | None, source: DataFrame, key: str, version
     return pairs.select(F.inline(changes))
 
 
+def taken_back(changes: DataFrame, key: str, version: str) -> DataFrame:
+    """The changes that undo ``changes`` of one load, or of several in a row.
+
+    An inserted row goes.  A replaced one gets back the values it had before the first of the loads.
+    These are the ones with the least version, as a load replaces older versions only.
+    """
+    is_old = F.col("change_type") == "update_preimage"
+    inserted = changes.filter(F.col("change_type") == "insert").select(key).distinct()
+    by_age = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
+    back = (changes.filter(is_old).join(inserted, key, "left_anti").withColumn("__age", F.row_number().over(by_age))
+            .filter("__age = 1").drop("__age").withColumn("change_type", F.lit("update_postimage")))
+    return changes.filter(~is_old).withColumn("change_type", F.lit("update_preimage")).unionByName(back)
+
+
 def high_watermark(df: DataFrame, col: str) -> Column:
     """The greatest ``col`` of ``df`` as a scalar-subquery column (null if empty)."""
     return df.agg(F.max(col)).scalar()

@@ -26,7 +26,8 @@ from kirana.operators.conform import conform_source, conform_transactions, union
 from kirana.operators.history import update_history
 from kirana.operators.keys import CREATED, SURROGATE_KEY, with_surrogate_keys
 from kirana.operators.merge import (
-    filter_after_watermark, high_watermark_value, merge_changes, upsert_dimension, upsert_dimension_protected,
+    filter_after_watermark, high_watermark_value, merge_changes, taken_back, upsert_dimension,
+    upsert_dimension_protected,
 )
 from kirana.operators.quality import enforce, gate_report
 from kirana.operators.star import denormalize_sales
@@ -36,6 +37,8 @@ from kirana.sources.raw import RawTables, check_schema
 from kirana.sources.store import TableStore
 
 BRONZE, SILVER, GOLD, WORK = "bronze", "silver", "gold", "_work"
+#: Holds what the last daily load found in the dimensions, and how far that load came.
+BEFORE_LOAD = "_before_load"
 DEFAULT_MIN_ROWS = 50_000
 
 TABLE_DESCRIPTIONS = {
@@ -239,13 +242,18 @@ class Lakehouse:
         filter reaches the scans.  ``since`` takes its place to bring in late rows that an
         earlier load dropped; rows merged before change nothing.
         """
+        return self._merge_sales(*self._arrived(since))
+
+    def _arrived(self, since: datetime | None = None) -> tuple[datetime | None, DataFrame]:
+        """The watermark, and the landed daily rows past it."""
+        watermark = since or high_watermark_value(self.table(SILVER, "fact_sales"), "last_updated_ts")
+        after = filter_after_watermark(self._sales_rows("sales_incremental"), "last_updated_ts", watermark)
+        return watermark, self._persist(after, "daily_after_watermark")
+
+    def _merge_sales(self, watermark: datetime | None, after: DataFrame) -> DataFrame | None:
         current = self.table(SILVER, "fact_sales")
         if current is not None:
             current = current.select(*S.SALES_COLUMNS)
-        watermark = since or high_watermark_value(current, "last_updated_ts")
-        after = filter_after_watermark(self._sales_rows("sales_incremental"),
-                                       "last_updated_ts", watermark)
-        after = self._persist(after, "daily_after_watermark")
         if after.isEmpty():
             return None
         newest = FX.newest_per_transaction(after)
@@ -357,6 +365,75 @@ class Lakehouse:
                  "v_category_mix": R.category_mix(sales)}
         return {name: publish_view(df, name) for name, df in views.items()}
 
+    # taking back a load ------------------------------------------------------------
+    def _last_load(self) -> tuple[str, list[str]]:
+        """How far the last daily load came, and the names of the loads before it."""
+        stored = self.table(BEFORE_LOAD, "last_load")
+        return ("none", []) if stored is None else tuple(stored.first())
+
+    def _mark_load(self, state: str, earlier: Sequence[str] = ()) -> None:
+        self.store.replace(self.spark.createDataFrame([(state, list(earlier))], "state string, earlier array<string>"),
+                           BEFORE_LOAD, "last_load", durable=True)
+
+    def _loads(self) -> list[str]:
+        """Names of the loads that changed the fact or set rows aside; a handful for each day."""
+        tables = [self.table(SILVER, name) for name in ("fact_changes", "fact_quarantine")]
+        return sorted({r[0] for t in tables if t is not None for r in t.select("load").distinct().collect()})
+
+    def _begin_load(self, arrived: DataFrame) -> None:
+        """Keep what a daily load is about to change, unless it goes on with the one before.
+
+        Of the fact nothing is copied, as ``fact_changes`` holds the old values.  A load that is run
+        again after a stop goes on with itself, and one that brings no sales with the last that did.
+        """
+        state, _ = self._last_load()
+        if state == "running" or (state == "done" and arrived.isEmpty()):
+            return
+        if any(self.table(SILVER, name) is None for name in self._UPSERTED):
+            return  # the first load of all has nothing before it
+        self._mark_load("none")
+        for name in self._UPSERTED:
+            self.store.replace(self.table(SILVER, name), BEFORE_LOAD, name)
+        self._mark_load("running", self._loads())
+
+    def _end_load(self) -> None:
+        state, earlier = self._last_load()
+        if state == "running":
+            self._mark_load("done", earlier)
+
+    def undo_daily_load(self) -> DataFrame:
+        """Take back the last ``daily_refresh`` and all loads since; returns the fact.
+
+        Fact, quarantine, dimensions and gold are as before it.  Bronze stays as landed, and the raw
+        files aren't read.  Only the days that the load touched are rewritten in the fact.  The load's
+        rows leave ``fact_changes`` too: a copy of the fact that has followed them must take them back
+        before.  With nothing to take back, nothing changes.  After a stop, run it again.
+        """
+        state, earlier = self._last_load()
+        if state != "none":
+            self._mark_load("running", earlier)
+            for name in self._UPSERTED:
+                self.store.replace(self.table(BEFORE_LOAD, name), SILVER, name, comment=TABLE_DESCRIPTIONS[name],
+                                   durable=True)
+            self._take_back([load for load in self._loads() if load not in earlier])
+            self.build_wide()
+            self.build_kpis()
+            self._mark_load("none")
+        return self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS)
+
+    def _take_back(self, loads: list[str]) -> None:
+        """Undo loads in the fact, and only then forget their changes and the rows they set aside."""
+        changes = self.table(SILVER, "fact_changes")
+        if changes is not None and loads:
+            undone = taken_back(changes.filter(F.col("load").isin(loads)).drop("load"), "transaction_id", "last_updated_ts")
+            apply_changes(self.store, self.table(SILVER, "fact_sales").select(*S.SALES_COLUMNS),
+                          self._persist(undone, "changes_taken_back"))
+        for name, partition in (("fact_quarantine", {"batch": "daily"}), ("fact_changes", {})):
+            stored = self.table(SILVER, name)
+            held = set() if stored is None else {r[0] for r in stored.select("load").distinct().collect()}
+            for load in sorted(held.intersection(loads)):
+                self.store.empty_partition(SILVER, name, **partition, load=load)
+
     # erasure -----------------------------------------------------------------------
     def erase_customers(self, ids: DataFrame) -> DataFrame:
         """Remove every row of the customers listed in ``customer_id`` of ``ids`` from all layers.
@@ -369,7 +446,8 @@ class Lakehouse:
         bronze = [(BRONZE, e.bronze_table, "cust_no" if e.source_system == S.ACQUIRED else "customer_id")
                   for e in self.manifest if e.entity == "customers" or e.entity.startswith("sales")]
         silver = [(SILVER, name, "customer_id") for name in ("dim_customer", "fact_sales", "fact_quarantine")]
-        kept_apart = [(SILVER, name, "customer_id") for name in ("fact_changes", "customer_history")]
+        kept_apart = [(SILVER, "fact_changes", "customer_id"), (SILVER, "customer_history", "customer_id"),
+                      (BEFORE_LOAD, "dim_customer", "customer_id")]
         counts = []
         for layer, name, column in [*bronze, *silver, (GOLD, "denormalized_sales", "customer_id"), *kept_apart]:
             table = self.table(layer, name)
@@ -417,6 +495,7 @@ class Lakehouse:
     def _landed(self) -> list[tuple[str, str, str]]:
         return [(e.bronze_table, BRONZE, e.bronze_table) for e in self.manifest]
 
+    _UPSERTED = ("dim_customer", "dim_product", "dim_store")
     _SILVER_DIMS = [("dim_customer", SILVER, "dim_customer"), ("dim_product", SILVER, "dim_product"),
                     ("dim_store", SILVER, "dim_store"), ("dim_date", SILVER, "dim_date")]
     _GOLD = [("denormalized_sales", GOLD, "denormalized_sales"),
@@ -435,6 +514,7 @@ class Lakehouse:
         A failing step raises and stops every later step.  Returns the rows each
         written table holds.
         """
+        self._mark_load("none")  # earlier loads can't be taken back from a new history
         self.land()
         self._dimensions_and_calendar()
         self.load_history()
@@ -453,11 +533,15 @@ class Lakehouse:
     def daily_refresh(self) -> DataFrame:
         """Daily run after a backfill: land, upsert dimensions, merge the increment past
         the watermark, rebuild gold.  Rerunning on the same inputs changes nothing but
-        run times; with no row past the watermark the fact is not rewritten."""
+        run times; with no row past the watermark the fact is not rewritten.
+        ``undo_daily_load`` takes it back."""
         self.land()
+        watermark, arrived = self._arrived()
+        self._begin_load(arrived)
         self._dimensions_and_calendar()
-        self.load_increment()
+        self._merge_sales(watermark, arrived)
         self.build_wide()
         self.build_kpis()
+        self._end_load()
         return self._counts(self._landed() + self._SILVER_DIMS
                             + [("fact_sales", SILVER, "fact_sales")] + self._GOLD)

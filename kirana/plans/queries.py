@@ -459,6 +459,14 @@ def daily_refresh(spark, raw_dir, min_rows: int = TEST_MIN_ROWS):
     return lake.daily_refresh()
 
 
+def undo_daily_load(spark, raw_dir):
+    """The fact after a daily refresh was taken back."""
+    lake = _lake(spark, raw_dir, "undo")
+    lake.backfill()
+    lake.daily_refresh()
+    return lake.undo_daily_load()
+
+
 def erase_customers(spark, raw_dir, suffix: str = "07"):
     """What is removed and left when the customers whose id ends in ``suffix`` ask to be erased."""
     lake = _lake(spark, raw_dir, "erase")

@@ -186,6 +186,14 @@ class TableStore:
             self._register(layer, name, comment, True, df.schema)
         self._refresh_partitions(layer, name)
 
+    def empty_partition(self, layer: str, name: str, **partition: str) -> None:
+        """Take all rows from one partition, given as all its columns in order; its folder keeps a file without rows."""
+        columns = self.read(layer, name).drop(*partition).schema
+        folder = "/".join(f"{column}={value}" for column, value in partition.items())
+        (self.spark.createDataFrame([], columns).write.mode("overwrite")
+         .parquet(f"{self.path(layer, name)}/{folder}"))
+        self._refresh_partitions(layer, name)
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a report under a name without materialising it (a session view)."""
