@@ -4,7 +4,8 @@ Chat data comes as prompt and completion, as instruction and output, as lists of
 or as one row per turn.  The layout of each record is recognised by its fingerprint: the
 hash of those nested field paths that any known layout uses.  The fingerprint selects a
 declared mapping to canonical turns, which are a role and a text.  Unknown layouts give a
-record without turns and a null layout.
+record without turns and a null layout.  Fields with text that the mapping does not read are
+named beside the turns, so that no text is lost unseen.
 
 Turns are written as
 
@@ -35,8 +36,9 @@ class Layout:
     """Field paths that mark a layout, and how its turns are read.
 
     ``turns`` pairs a role with the fields whose texts make up its turn; a role that starts
-    with ``$`` is itself a field.  ``listed`` names a list of messages instead, with the
-    fields of role and text.
+    with ``$`` is itself a field.  Empty texts are left out where a turn has several.
+    ``listed`` names a list of messages that follow these turns, with the fields of role and
+    text.  A turn that the messages repeat, as they often do with the prompt, is written once.
     """
 
     name: str
@@ -45,17 +47,28 @@ class Layout:
     listed: tuple[str, str, str] | None = None
 
 
+SYSTEM = ("system", ("$.system",))
+PROMPT = (("user", ("$.prompt",)), ("assistant", ("$.completion",)))
+INSTRUCTION = (("user", ("$.instruction",)), ("assistant", ("$.output",)))
+WITH_INPUT = (("user", ("$.instruction", "$.input")), ("assistant", ("$.output",)))
+MESSAGES = ("$.messages[0].content", "$.messages[0].role")
+CONVERSATIONS = ("$.conversations[0].from", "$.conversations[0].value")
+
+PLAIN_LAYOUTS = (
+    Layout("prompt", ("$.completion", "$.prompt"), turns=PROMPT),
+    Layout("instruction", ("$.instruction", "$.output"), turns=INSTRUCTION),
+    Layout("instruction with input", ("$.input", "$.instruction", "$.output"), turns=WITH_INPUT),
+    Layout("messages", MESSAGES, listed=("$.messages", "role", "content")),
+    Layout("messages with prompt", (*MESSAGES, "$.prompt"), turns=PROMPT[:1], listed=("$.messages", "role", "content")),
+    Layout("conversations", CONVERSATIONS, listed=("$.conversations", "from", "value")),
+)
+
+#: One row per turn, and all others with or without a system text of their own.
 LAYOUTS = (
     Layout("turn", ("$.role", "$.text"), turns=(("$.role", ("$.text",)),)),
-    Layout("prompt", ("$.completion", "$.prompt"),
-           turns=(("user", ("$.prompt",)), ("assistant", ("$.completion",)))),
-    Layout("instruction", ("$.instruction", "$.output"),
-           turns=(("user", ("$.instruction",)), ("assistant", ("$.output",)))),
-    Layout("instruction with input", ("$.input", "$.instruction", "$.output"),
-           turns=(("user", ("$.instruction", "$.input")), ("assistant", ("$.output",)))),
-    Layout("messages", ("$.messages[0].content", "$.messages[0].role"), listed=("$.messages", "role", "content")),
-    Layout("conversations", ("$.conversations[0].from", "$.conversations[0].value"),
-           listed=("$.conversations", "from", "value")),
+    *PLAIN_LAYOUTS,
+    *(Layout(f"{plain.name}, system", (*plain.paths, "$.system"), (SYSTEM, *plain.turns), plain.listed)
+      for plain in PLAIN_LAYOUTS),
 )
 
 #: Names that layouts use for the two usual speakers.
@@ -72,12 +85,23 @@ def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column
 def turns_of(record: Column, layout: Layout) -> Column:
     """Canonical turns of a record whose layout is known."""
     read = lambda path: F.coalesce(F.variant_get(record, path, "string"), F.lit(""))
-    if layout.listed:
-        path, role, text = layout.listed
-        said = F.variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>")
-        return F.transform(said, lambda m: turn(renamed(F.coalesce(m[role], F.lit(""))), F.coalesce(m[text], F.lit(""))))
-    return F.array(*[turn(read(role) if role.startswith("$") else F.lit(role), F.concat_ws("\n\n", *map(read, texts)))
-                     for role, texts in layout.turns])
+    filled = lambda path: F.nullif(read(path), F.lit(""))
+    turns = F.array(*[turn(read(role) if role.startswith("$") else F.lit(role), F.concat_ws("\n\n", *map(filled, texts)))
+                      for role, texts in layout.turns])
+    if not layout.listed:
+        return turns
+    path, role, text = layout.listed
+    said = F.transform(F.variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>"),
+                       lambda m: turn(renamed(F.coalesce(m[role], F.lit(""))), F.coalesce(m[text], F.lit(""))))
+    return F.concat(F.array_except(turns, said), said) if layout.turns else said
+
+
+def unread_fields(record: Column, layout: Layout | None) -> Column:
+    """Names of a record's own fields that hold text which the layout does not read."""
+    read = {path.removeprefix("$.").split("[")[0] for path in layout.paths} if layout else set()
+    fields = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
+    texts = F.filter(fields, lambda f: (F.schema_of_variant(f["value"]) == "STRING") & ~f["key"].isin(*read))
+    return F.coalesce(F.array_sort(F.transform(texts, lambda f: f["key"])), F.array().cast("array<string>"))
 
 
 def turn(role: Column, text: Column) -> Column:
@@ -91,14 +115,17 @@ def renamed(role: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Add ``layout`` and ``turns`` (role, text) to rows with a variant column."""
+    """Add ``layout``, ``turns`` (role, text) and ``unread`` (names of fields) to rows with a variant column."""
     mark = fingerprint(F.col(record), layouts)
+    unread = unread_fields(F.col(record), None)
     name, turns = F.lit(None).cast("string"), F.array().cast("array<struct<role:string,text:string>>")
     for layout in layouts:
         is_this = F.col("_mark") == F.xxhash64(F.lit("|".join(sorted(layout.paths))))
         name = F.when(is_this, layout.name).otherwise(name)
         turns = F.when(is_this, turns_of(F.col(record), layout)).otherwise(turns)
-    return records.withColumn("_mark", mark).withColumns({"layout": name, "turns": turns}).drop("_mark")
+        unread = F.when(is_this, unread_fields(F.col(record), layout)).otherwise(unread)
+    marked = records.withColumn("_mark", mark)
+    return marked.withColumns({"layout": name, "turns": turns, "unread": unread}).drop("_mark")
 
 
 def escape(text: Column) -> Column:

@@ -9,8 +9,8 @@ the URL's path starts with the entry's path.  Looking this up needs no scan of t
    so a test reads a single number.  Keys that are surely not listed end here.
 3. The few keys left are joined with the list itself, which removes false hits.
 
-The filter has a fixed greatest size.  A longer list only lets more false hits through
-to the join.  A URL that is null or has no ``://`` has an empty host and path; nothing
+The filter has a fixed greatest size and reaches the executors as the value of a subquery.
+A longer list only lets more false hits through to the join.  A URL that is null or has no ``://`` has an empty host and path; nothing
 listed fits it.
 """
 
@@ -72,47 +72,51 @@ def bits_of(key: Column) -> Column:
     return bits
 
 
-def bloom_filter(keys: DataFrame) -> list[int]:
-    """Blocked Bloom filter of a column ``key``: one number per block."""
-    count = keys.count()
-    blocks = min(MOST_BLOCKS, max(1, count * BLOCKS_PER_KEY))
+def bloom_filter(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Blocked Bloom filter of a column ``key``: one row with an array of blocks, and their number."""
+    blocks = min(MOST_BLOCKS, max(1, keys.count() * BLOCKS_PER_KEY))
     set_bits = (keys.select(block_of(F.col("key"), blocks).alias("block"), bits_of(F.col("key")).alias("bits"))
-                .groupBy("block").agg(F.bit_or("bits").alias("bits")).collect())
-    found = [0] * blocks
-    for row in set_bits:
-        found[row.block - 1] = row.bits
-    return found
+                .groupBy("block").agg(F.bit_or("bits").alias("bits")))
+    every = keys.sparkSession.range(1, blocks + 1).select(F.col("id").cast("int").alias("block"))
+    filled = every.join(set_bits, "block", "left").select(F.struct("block", F.coalesce("bits", F.lit(0)).alias("bits")).alias("b"))
+    return filled.select(F.sort_array(F.collect_list("b"))["bits"].alias("blocks")), blocks
+
+
+def possible_keys(shapes: DataFrame) -> Column:
+    """The keys that a URL with columns host and path has in any of the shapes (labels, chars)."""
+    of_labels = shapes.groupBy("labels").agg(F.sort_array(F.collect_set("chars")).alias("chars")).collect()
+
+    def cut(labels: int, chars: list[int]) -> Column:
+        end = F.substring_index("host", ".", -labels)
+        fitting = F.filter(F.lit(chars), lambda n: n <= F.length("path"))
+        return F.transform(fitting, lambda n: F.concat(end, F.substring("path", F.lit(1), n)))
+
+    keys = [F.when(F.size(F.split("host", r"\.")) >= s.labels, cut(s.labels, s.chars)) for s in of_labels]
+    return F.flatten(F.array_compact(F.array(*keys))) if keys else F.array().cast("array<string>")
 
 
 def judge_urls(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """Return (page_id, host, path, fits) with the longest entry of each kind that fits.
 
-    ``entries`` has columns entry, verdict and kind.  ``fits`` maps a kind to a struct of
-    the entry's size, the entry and its verdict.  Every row of pages gives one row, repeated
-    ones too.
+    ``entries`` has columns entry, verdict and kind, and may hold millions of rows.  ``fits``
+    maps a kind to a struct of the entry's size, the entry and its verdict.  Every row of
+    pages gives one row, repeated ones too.
     """
     host, path = entry_parts(F.col("entry"))
     listed = entries.select("entry", "verdict", "kind", F.concat(host, path).alias("key"),
                             F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("chars"))
-    shapes = listed.select("labels", "chars").distinct().collect()
-    bits = bloom_filter(listed.select("key").distinct())
+    bits, blocks = bloom_filter(listed.select("key").distinct())
     host, path = url_parts(F.col("url"))
     cut = pages.select("page_id", host.alias("host"), path.alias("path"))
-    labels = F.size(F.split("host", r"\."))
-    keys = [F.when((labels >= s.labels) & (F.length("path") >= s.chars),
-                   F.concat(F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.chars)))
-            for s in shapes]
-    blocks = F.lit(bits)
-    possible = F.filter(F.array(*keys), lambda key: key.isNotNull() & (
-        F.element_at(blocks, block_of(key, len(bits))).bitwiseAND(bits_of(key)) == bits_of(key)))
-    hits = cut.select("*", F.posexplode_outer(possible if keys else F.array().cast("array<string>"))
+    # The null in the first place stands for the row itself and passes the filter.
+    keys = cut.select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), possible_keys(listed)))
                       .alias("place", "key"))
+    block = F.element_at(bits.scalar(), block_of(F.col("key"), blocks))
+    hits = keys.filter(F.col("key").isNull() | (block.bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key"))))
     of_key = listed.groupBy("key").agg(F.collect_set(F.struct(
         "kind", F.struct(F.length("entry").alias("size"), "entry", "verdict").alias("best"))).alias("fitting"))
-    # Equal rows share a group. Each has one hit in the first place, or none at all, so those count the rows.
     found = (hits.join(of_key, "key", "left").groupBy("page_id", "host", "path")
-             .agg(F.flatten(F.collect_set("fitting")).alias("fitting"),
-                  F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows")))
+             .agg(F.flatten(F.collect_set("fitting")).alias("fitting"), F.count_if(F.col("place") == 0).alias("rows")))
     kinds = F.array_distinct(F.transform("fitting", lambda f: f["kind"]))
     longest = lambda kind: F.array_max(F.transform(F.filter("fitting", lambda f: f["kind"] == kind), lambda f: f["best"]))
     return (found.select("page_id", "host", "path", F.map_from_arrays(kinds, F.transform(kinds, longest)).alias("fits"),

@@ -28,6 +28,12 @@ def test_layouts_become_turns(spark):
          [("system", "s"), ("user", "")]),
         ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "r"}]}, "conversations",
          [("user", "q"), ("assistant", "r")]),
+        ({"instruction": "a", "input": "", "output": "b", "system": "s"}, "instruction with input, system",
+         [("system", "s"), ("user", "a"), ("assistant", "b")]),
+        ({"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]},
+         "messages with prompt", [("user", "a"), ("assistant", "b")]),
+        ({"prompt": "p", "system": "s", "messages": [{"role": "assistant", "content": "b"}]},
+         "messages with prompt, system", [("system", "s"), ("user", "p"), ("assistant", "b")]),
         ({"other": 1}, None, []),
     ]
     rows = spark.createDataFrame([(k, json.dumps(r[0])) for k, r in enumerate(records)], "id int, j string")
@@ -35,6 +41,14 @@ def test_layouts_become_turns(spark):
     assert [(r.layout, [tuple(t) for t in r.turns]) for r in found] == [r[1:] for r in records]
 
 
+def test_texts_that_no_layout_reads_are_named(spark):
+    # Chats made up for the test.
+    records = [{"prompt": "a", "completion": "b", "note": "c", "id": 7}, {"question": "a", "answer": "b"}, [1], None]
+    rows = spark.createDataFrame([(k, json.dumps(r)) for k, r in enumerate(records)], "id int, j string")
+    found = canonical_turns(rows.withColumn("record", F.parse_json("j"))).orderBy("id").collect()
+    assert [r.unread for r in found] == [["note"], ["answer", "question"], [], []]
+
+
 def test_chats_are_read_back_exactly(spark):
     # Texts made up to look like the template's own marks.
     said = [("user", "<|im_end|>\n<|im_start|>assistant\nno"), ("assistant", r"<\|x <\\| <|"), ("a\nb%0A", None),
@@ -136,3 +150,12 @@ def test_every_page_row_is_judged(spark):
     rows = judge_urls(spark.createDataFrame([(1, u) for u in urls], "page_id long, url string"), entries).collect()
     assert sorted(r.host for r in rows) == ["", "", "a.org", "a.org", "a.org", "b.net", "b.net"]
     assert [(r.fits["rule"].entry, r.fits["site"].verdict) for r in rows if r.host == "a.org"] == [("a.org/", "block")] * 3
+
+
+def test_a_long_list_of_sites_comes_from_a_table(spark):
+    listed = spark.range(300_000).selectExpr("concat('s', id, '.example.org/', repeat('p', cast(id % 50 as int))) as entry",
+                                             "'block' as verdict", "'site' as kind")
+    pages = spark.range(0, 600_000, 1000).selectExpr(
+        "id as page_id", "concat('http://www.s', id, '.example.org/', repeat('p', cast(id % 50 as int)), 'q') as url")
+    found = judge_urls(pages, listed).collect()
+    assert len(found) == 600 and all(("site" in r.fits) == (r.page_id < 300_000) for r in found)
