@@ -1,9 +1,9 @@
 """Find licence notices by an exact set-similarity join with templates.
 
-A template is the set of its telling words.  A text block, ``BLOCK`` words long, meets a
-template when it contains at least ``threshold`` of these.  Blocks overlap by half, so a
-notice of up to half a block always lies within one.  No block is compared with all
-templates:
+A template is the set of a notice's telling words.  A block of text meets a template when it
+contains at least ``threshold`` of these.  Blocks overlap by half, so a notice of up to half
+a block always lies within one: ``NOTICE_BLOCK`` words hold each whole notice, ``BLOCK``
+words each short form.  No block is compared with all templates:
 
 * Words are ordered by how often the corpus has them, rarest first.  If a block must
   contain k of a template's n words, it has one of the first n - k + 1 (prefix filter).
@@ -17,22 +17,42 @@ words must also stand side by side.  Null and empty texts have no words and no l
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.llm import license_notices as notices
 from kirana.llm.storage import stored
 from kirana.llm.text import words_of
 
 
+#: Words in a block for short forms and for whole notices; blocks begin every half block.
+BLOCK, NOTICE_BLOCK = 32, 512
+
+#: Shorter words of a whole notice stand in most texts and tell nothing.
+LEAST_LETTERS = 4
+
+
 @dataclass(frozen=True)
 class Template:
+    """Words that stand for a licence; ``block`` is at least twice as many words as they take up in a text."""
+
     label: str
     words: str
     threshold: float = 0.8
     phrase: bool = False
+    block: int = BLOCK
+
+
+def notice(label: str, text: str, threshold: float = 0.8) -> Template:
+    """Template of a whole notice, from its telling words."""
+    words = re.findall("[0-9a-z]+", text.lower())
+    telling = sorted({word for word in words if len(word) >= LEAST_LETTERS})
+    return Template(label, " ".join(telling), threshold, block=NOTICE_BLOCK)
 
 
 TEMPLATES = (
@@ -43,15 +63,16 @@ TEMPLATES = (
     Template("agpl", "gnu affero general public license", 1),
     Template("lgpl", "gnu lesser general public license", 1),
     Template("apache-2.0", "licensed apache license version 2 0"),
-    Template("bsd", "redistribution source binary forms without modification permitted"),
     Template("cc-by-nc", "licensed cc by nc 4 0", 0.9),
     Template("gpl-3.0", "licensed gnu general public license version 3", 0.9),
-    Template("mit", "permission granted free charge person obtaining copy software associated documentation files"),
+    notice("mit", notices.MIT),
+    notice("bsd", notices.BSD),
+    notice("isc", notices.ISC),
+    notice("apache-2.0", notices.APACHE),
+    notice("gpl", notices.GPL),
+    notice("mpl-2.0", notices.MPL),
 )
 
-#: Words in a block; blocks begin every half block.
-BLOCK = 32
-
 
 def telling_words(docs: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
     """Each document's number of words, and those that any template has with their places."""
@@ -62,34 +83,40 @@ def telling_words(docs: DataFrame, templates: tuple[Template, ...]) -> DataFrame
         lambda h: h.isNotNull()).alias("hits"))
 
 
-def matching_blocks(hits: DataFrame, templates: tuple[Template, ...], block: int = BLOCK) -> DataFrame:
-    """Return (doc_id, block, template, share) for every block that meets a template.
+def matching_blocks(hits: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
+    """Return (doc_id, template, share) for every block that meets a template.
 
     ``template`` is its place in ``templates``.  ``hits`` has (doc_id, at, word).
     """
     count = {r.word: r.n for r in hits.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    order = sorted({w for t in templates for w in t.words.split()}, key=lambda w: (count.get(w, 0), w))
+    of_size = lambda block: {k: t for k, t in enumerate(templates) if t.block == block}
+    return reduce(DataFrame.unionByName, [blocks_of_size(hits, of_size(block), block, count)
+                                          for block in sorted({t.block for t in templates})])
+
+
+def blocks_of_size(hits: DataFrame, templates: dict[int, Template], block: int, count: dict[str, int]) -> DataFrame:
+    """Matches of the given templates in blocks of one size; ``count`` says how often the corpus has each word."""
+    order = sorted({w for t in templates.values() for w in t.words.split()}, key=lambda w: (count.get(w, 0), w))
     rank = {word: k for k, word in enumerate(order)}
-    index, held, needs = [], [], []
-    for k, template in enumerate(templates):
+    index, held = [], {}
+    for k, template in templates.items():
         ranks = sorted({rank[word] for word in template.words.split()})
         need = ceil(template.threshold * len(ranks) - 1e-9)
-        held.append(ranks)
-        needs.append(need)
+        held[k] = ranks
         index += [F.struct(F.lit(r).alias("word"), F.lit(k).alias("template"), F.lit(need).alias("need"))
                   for r in ranks[:len(ranks) - need + 1]]
     prefixes = hits.sparkSession.range(1).select(F.inline(F.array(*index)))
     half = block // 2
-    ranked = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    blocks = (hits.select("doc_id", F.element_at(ranked, F.col("word")).alias("word"), F.explode(F.array(
+    ranked = F.array_position(F.lit(order), F.col("word")).cast("int") - 1
+    blocks = (hits.filter(F.col("word").isin(order)).select("doc_id", ranked.alias("word"), F.explode(F.array(
                   F.floor(F.col("at") / half), F.floor(F.col("at") / half) - 1)).alias("block"))
               .groupBy("doc_id", "block").agg(F.sort_array(F.collect_set("word")).alias("words")))
     possible = (blocks.select("*", F.posexplode("words").alias("place", "word"))
                 .join(F.broadcast(prefixes), "word").filter(F.size("words") - F.col("place") >= F.col("need")))
-    common = F.size(F.array_intersect("words", F.element_at(F.lit(held), F.col("template") + 1)))
-    size = F.element_at(F.lit([len(ranks) for ranks in held]), F.col("template") + 1)
-    return (possible.withColumn("common", common).filter(F.col("common") >= F.col("need"))
-            .select("doc_id", "block", "template", (F.col("common") / size).alias("share")).distinct())
+    of_template = F.element_at(F.create_map(*[F.lit(x) for pair in held.items() for x in pair]), F.col("template"))
+    return (possible.withColumn("common", F.size(F.array_intersect("words", of_template)))
+            .filter(F.col("common") >= F.col("need"))
+            .select("doc_id", "template", (F.col("common") / F.size(of_template)).alias("share")))
 
 
 def phrase_places(words: list[str]) -> Column:

@@ -5,9 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from kirana.llm import license_notices as notices
 from kirana.llm.chat import canonical_turns, format_conversations, format_turns, read_loss, read_turns
 from kirana.llm.decontamination import find_contamination
-from kirana.llm.licenses import scan_licenses
+from kirana.llm.licenses import NOTICE_BLOCK, scan_licenses
 from kirana.llm.personal_data import find_personal_data, mask_personal_data
 from kirana.llm.url_filter import judge_urls
 
@@ -71,6 +72,18 @@ def test_licences(spark):
     assert found[3].labels == "apache,apache-2.0" and found[5].labels == "cc-by,cc-by-nc"
 
 
+def test_whole_licence_notices(spark):
+    words = notices.MIT.split()
+    # A notice with a tenth of its words replaced, one cut in half, and one after a long text; all made up for the test.
+    changed = " ".join("other" if k % 10 == 3 else w for k, w in enumerate(words))
+    texts = [notices.MIT, changed, " ".join(words[:len(words) // 2]), "and the word of " * 700 + notices.BSD + "x " * 900,
+             notices.ISC, notices.APACHE, notices.GPL, notices.MPL, "software with this from that"]
+    found = scan_licenses(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["mit", "mit", "", "bsd", "isc", "apache,apache-2.0", "gpl", "mpl-2.0", ""]
+    assert found[0].score == 1 and 0.8 <= found[1].score < 1 and max(
+        len(text.split()) for text in (notices.MIT, notices.BSD, notices.ISC)) <= NOTICE_BLOCK // 2
+
+
 def test_personal_data(spark):
     # Identifiers made up for the test; the card number is a well-known test number.
     texts = [None, "", "é a.b@c.org_d@e.fr 1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111 and +1 (555) 010-9999",
