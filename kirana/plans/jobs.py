@@ -69,25 +69,26 @@ WIDE_COLUMN_DESCRIPTIONS = {
 }
 
 
-def apply_changes(store: TableStore, current: DataFrame | None, changes: DataFrame,
-                  layer: str = SILVER, name: str = "fact_sales") -> DataFrame:
-    """Carry out stored ``changes`` (see ``merge_changes``) on the fact partitioned by day.
+def apply_changes(store: TableStore, current: DataFrame | None, changes: DataFrame, layer: str = SILVER,
+                  name: str = "fact_sales", partition: str = "transaction_date") -> DataFrame:
+    """Carry out stored ``changes`` (see ``merge_changes``) on sales partitioned by a date column.
 
-    Only the days that a change takes a row from or puts one on are rewritten: their new
+    Only the partitions that a change takes a row from or puts one in are rewritten: their new
     contents are staged and swapped in, and the predicate on the partition column prunes
-    every other day from the scan.  A touched day left with no rows is emptied.
+    all others from the scan.  A touched partition left with no rows is emptied.
     """
+    columns = list(dict.fromkeys([*S.SALES_COLUMNS, partition]))
     replaced = F.col("change_type") == "update_preimage"
-    entering = changes.filter(~replaced).select(*S.SALES_COLUMNS)
+    entering = changes.filter(~replaced).select(*columns)
     if current is None:
-        return store.replace(entering, layer, name, partition_by=["transaction_date"],
-                             comment=TABLE_DESCRIPTIONS["fact_sales"], durable=True)
-    days = sorted(r[0] for r in changes.select("transaction_date").distinct().collect())
+        return store.replace(entering, layer, name, partition_by=[partition],
+                             comment=TABLE_DESCRIPTIONS.get(name), durable=True)
+    days = sorted(r[0] for r in changes.select(partition).distinct().collect())
     if days:
-        kept = current.filter(F.col("transaction_date").isin(days)).join(
+        kept = current.filter(F.col(partition).isin(days)).join(
             changes.filter(replaced).select("transaction_id"), "transaction_id", "left_anti")
-        store.replace_days(kept.unionByName(entering), layer, name, "transaction_date", days)
-    return store.read(layer, name).select(*S.SALES_COLUMNS)
+        store.replace_days(kept.unionByName(entering), layer, name, partition, days)
+    return store.read(layer, name).select(*columns)
 
 
 class Lakehouse:

@@ -19,15 +19,16 @@ dimensions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kirana import schemas as S
 from kirana.operators import facts as FX
 from kirana.operators.conform import conform_transactions, union_sources
-from kirana.operators.merge import merge_changes, merge_decisions, upsert_newer_wins
+from kirana.operators.merge import merge_changes
 from kirana.sources.store import TableStore
 
 VERSION = "last_updated_ts"
@@ -116,38 +117,42 @@ def store_day_totals(current: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("orders")))
 
 
+def month_of(day: str) -> Column:
+    """First day of the month that a row is stored under; rows without a day share a month of their own."""
+    return F.coalesce(F.trunc(day, "month"), F.lit(date(1900, 1, 1)))
+
+
 def store_daily_batch(store: TableStore, layer: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping the newest version of every streamed sale
     (``<layer>.stream_latest``) and the store-day totals (``<layer>.store_daily_revenue``).
 
-    Only the store-days a batch touches -- the old place of a replaced version and the
-    new place of the winner -- are recomputed; the rest of the totals table is kept.
+    Both tables are partitioned by month.  Only the months a batch touches -- the old place of
+    a replaced version and the new place of the winner -- are rewritten.
     """
+    from kirana.plans.jobs import apply_changes
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = _newest(batch.select(*S.SALES_COLUMNS))
-        latest = store.read(layer, "stream_latest")
-        decided = merge_decisions(latest, newest, "transaction_id", VERSION,
-                                  null_version_lowest=True).filter(F.col("__wins"))
+        newest = _newest(batch.select(*S.SALES_COLUMNS)).withColumn("month", month_of("transaction_date"))
+        newest = store.replace(newest, "_work", "store_day_batch")
+        latest = store.read(layer, "stream_latest", newest.columns)
+        changes = store.replace(merge_changes(latest, newest, "transaction_id", VERSION, null_version_lowest=True),
+                                "_work", "store_day_changes")
         # A replayed batch may find its rows stored already while the totals still lack them, so
-        # every row's place counts, and old places are kept from the batch's first attempt.
-        touched = newest.select(*STORE_DAY_KEYS)
-        if latest is not None:
-            old = latest.join(decided.filter(F.col("__stored")).select("transaction_id"),
-                              "transaction_id", "left_semi")
-            touched = touched.unionByName(old.select(*STORE_DAY_KEYS))
-        saved = store.read("_work", "touched_store_days")
+        # every row's month counts, and old places are kept from the batch's first attempt.
+        touched = newest.select("month").unionByName(changes.select("month"))
+        saved = store.read("_work", "touched_months")
         if saved is not None:
-            touched = touched.unionByName(saved.filter(F.col("batch_id") == batch_id).select(*STORE_DAY_KEYS))
+            touched = touched.unionByName(saved.filter(F.col("batch_id") == batch_id).select("month"))
         touched = store.replace(touched.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                "_work", "touched_store_days", durable=True).drop("batch_id")
-        merged = upsert_newer_wins(latest, newest, "transaction_id", VERSION,
-                                   null_version_lowest=True)
-        latest = store.replace(merged, layer, "stream_latest", durable=True)
-        fresh = store_day_totals(latest.join(touched, list(STORE_DAY_KEYS), "left_semi"))
-        totals = store.read(layer, "store_daily_revenue")
-        if totals is not None:
-            fresh = totals.join(touched, list(STORE_DAY_KEYS), "left_anti").unionByName(fresh)
-        store.replace(fresh, layer, "store_daily_revenue", durable=True)
+                                "_work", "touched_months", durable=True)
+        latest = apply_changes(store, latest, changes, layer, "stream_latest", "month")
+        months = sorted(r.month for r in touched.collect())
+        totals = store_day_totals(latest.filter(F.col("month").isin(months))).withColumn(
+            "month", month_of("transaction_date"))
+        if store.read(layer, "store_daily_revenue") is None:
+            store.replace(totals, layer, "store_daily_revenue", partition_by=["month"], durable=True)
+        elif months:
+            store.replace_days(totals, layer, "store_daily_revenue", "month", months)
     return apply
 
 

@@ -59,3 +59,23 @@ def test_store_daily_totals_follow_newest_version(spark):
     totals = {(r.store_id, r.transaction_date): (r.revenue, r.orders)
               for r in store.read("gold", "store_daily_revenue").collect()}
     assert totals == {("S2", dt.date(2025, 1, 2)): (Decimal("20.00"), 1)}
+
+
+def test_store_daily_batches_leave_other_months_alone(spark):
+    store = TableStore(spark, new_warehouse(spark, "store-months"), register=False)
+    apply = store_daily_batch(store, "gold")
+    sale = lambda k, amount, when, version: (f"TX-{k}", "C", "P", "S", 1, M, Decimal(amount), when, "Card", version)
+    files = lambda: {(table, r.month.month, r.file_path) for table in ("stream_latest", "store_daily_revenue")
+                     for r in store.read("gold", table).select("month", "_metadata.file_path").collect()}
+    apply(batch(spark, [sale(1, "5.00", "2025-01-01 10:00:00", "2025-01-01 10:00:00"),
+                        sale(2, "6.00", "2025-02-01 10:00:00", "2025-02-01 10:00:00"),
+                        sale(3, "7.00", None, "2025-02-01 10:00:00")]), 0)
+    before = files()
+    # The sale without a time gets one.
+    late = batch(spark, [sale(3, "8.00", "2025-02-01 11:00:00", "2025-02-02 10:00:00"), sale(4, "9.00", None, None)])
+    apply(late, 1)
+    apply(late, 1)
+    assert {f for f in before if f[2].count("month=2025-01-01")} == {f for f in files() if f[2].count("month=2025-01-01")}
+    assert not {f for f in before if f[2].count("month=2025-02-01")} & files()
+    assert {(r.transaction_date.month, r.revenue, r.orders) for r in store.read("gold", "store_daily_revenue").collect()} == {
+        (1, Decimal("5.00"), 1), (2, Decimal("14.00"), 2)}
