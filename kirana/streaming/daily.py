@@ -38,16 +38,16 @@ def daily_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
                  entity: str = "sales_incremental") -> DataFrame:
     """Conformed daily rows of both companies as one stream.
 
-    Each company's files are picked from ``landing_dir`` by name, one file per
-    trigger by default, with the declared raw schema (no inference).
+    Each company's exports are picked from ``landing_dir`` by name, with the declared raw
+    schema (no inference).  An export is one file or a folder of part files; one file is read
+    per trigger by default.
     """
     parts = []
     for src in S.SOURCES:
         entry = S.manifest_entry(src, entity)
         raw = (spark.readStream.schema(S.RAW_SCHEMAS[entry.table])
-               .option("pathGlobFilter", f"{entry.table}*.parquet")
                .option("maxFilesPerTrigger", max_files_per_trigger)
-               .parquet(landing_dir))
+               .parquet(f"{landing_dir.rstrip('/')}/{entry.table}*.parquet"))
         parts.append(conform_transactions(raw, src))
     return union_sources(*parts)
 

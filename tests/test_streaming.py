@@ -9,7 +9,7 @@ from kirana import schemas as S
 from kirana.operators.conform import conform_transactions
 from kirana.settings import new_warehouse
 from kirana.sources.store import TableStore
-from kirana.streaming.daily import fact_upsert_batch, store_daily_batch
+from kirana.streaming.daily import daily_stream, fact_upsert_batch, start_store_daily_revenue, store_daily_batch
 
 M = Decimal("10.00")
 
@@ -79,3 +79,13 @@ def test_store_daily_batches_leave_other_months_alone(spark):
     assert not {f for f in before if f[2].count("month=2025-02-01")} & files()
     assert {(r.transaction_date.month, r.revenue, r.orders) for r in store.read("gold", "store_daily_revenue").collect()} == {
         (1, Decimal("5.00"), 1), (2, Decimal("14.00"), 2)}
+
+
+def test_exports_in_part_files_are_streamed(spark):
+    root = new_warehouse(spark, "parts")
+    sale = lambda k, day: (f"TX-{k}", "C", "P", "S", 1, M, M, f"2025-01-0{day} 10:00:00", "Card", f"2025-01-0{day} 10:00:00")
+    raw = spark.createDataFrame([sale(k, k % 2 + 1) for k in range(6)], S.RAW_SCHEMAS["acquirer_txn_daily"])
+    raw.repartition(2).write.parquet(f"{root}/acquirer_txn_daily.parquet")
+    store = TableStore(spark, f"{root}/lake", register=False)
+    start_store_daily_revenue(daily_stream(spark, root), store, f"{root}/checkpoint").awaitTermination()
+    assert {(r.transaction_date.day, r.orders) for r in store.read("gold", "store_daily_revenue").collect()} == {(1, 3), (2, 3)}
