@@ -34,19 +34,20 @@ from kirana.sources.store import TableStore
 VERSION = "last_updated_ts"
 
 
-def daily_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+def daily_stream(spark: SparkSession, landing_dir: str, max_bytes_per_trigger: int = 256 << 20,
                  entity: str = "sales_incremental") -> DataFrame:
     """Conformed daily rows of both companies as one stream.
 
     Each company's exports are picked from ``landing_dir`` by name, with the declared raw
-    schema (no inference).  An export is one file or a folder of part files; one file is read
-    per trigger by default.
+    schema (no inference).  An export is one file or a folder of part files.  A trigger
+    takes files up to a volume, one at least, so many small files don't make many micro-batches,
+    each of which rewrites the months or days it touches.
     """
     parts = []
     for src in S.SOURCES:
         entry = S.manifest_entry(src, entity)
         raw = (spark.readStream.schema(S.RAW_SCHEMAS[entry.table])
-               .option("maxFilesPerTrigger", max_files_per_trigger)
+               .option("maxBytesPerTrigger", max_bytes_per_trigger)
                .parquet(f"{landing_dir.rstrip('/')}/{entry.table}*.parquet"))
         parts.append(conform_transactions(raw, src))
     return union_sources(*parts)

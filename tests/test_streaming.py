@@ -87,5 +87,7 @@ def test_exports_in_part_files_are_streamed(spark):
     raw = spark.createDataFrame([sale(k, k % 2 + 1) for k in range(6)], S.RAW_SCHEMAS["acquirer_txn_daily"])
     raw.repartition(2).write.parquet(f"{root}/acquirer_txn_daily.parquet")
     store = TableStore(spark, f"{root}/lake", register=False)
-    start_store_daily_revenue(daily_stream(spark, root), store, f"{root}/checkpoint").awaitTermination()
+    query = start_store_daily_revenue(daily_stream(spark, root), store, f"{root}/checkpoint")
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [6]
     assert {(r.transaction_date.day, r.orders) for r in store.read("gold", "store_daily_revenue").collect()} == {(1, 3), (2, 3)}
