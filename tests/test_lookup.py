@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from kirana.operators import kpis
 from kirana.operators.facts import newest_of_history, newest_per_transaction
 from kirana.operators.lookup import matching, not_matching, split_by_repeats
 from kirana.operators.merge import merge_changes
@@ -57,3 +58,16 @@ def test_sales_that_come_once_are_not_sorted_out(spark):
     assert as_set(newest_of_history(rows)) == as_set(newest_per_transaction(rows)) and newest_of_history(rows).count() == 4
     once, repeated = split_by_repeats(rows, "transaction_id")
     assert (once.count(), repeated.count()) == (1, 7)
+
+
+def test_buyers_of_a_month_are_counted_once(spark):
+    sales = spark.createDataFrame(
+        [(f"T{i}", 2024, 5, "May", 2024, source, category, customer, 1, amount) for i, (source, category, customer, amount)
+         in enumerate([("a", "x", "C1", 1), ("a", "x", "C1", 2), ("a", "x", "C2", None), ("a", None, "C1", None), ("b", "x", "C1", 5)])],
+        "transaction_id string, year int, month int, month_name string, fiscal_year int, source_system string, "
+        "product_category string, customer_id string, quantity int, amount int",
+    ).withColumn("total_amount", F.col("amount").cast("decimal(18,2)"))
+    fast, plain = kpis.monthly_from_stored(sales), kpis.monthly_revenue_by_category(sales)
+    assert fast.dtypes == plain.dtypes
+    assert sorted(map(str, fast.collect())) == sorted(map(str, plain.collect()))
+    assert {r.unique_customers for r in fast.filter("source_system = 'a' and product_category = 'x'").collect()} == {2}
