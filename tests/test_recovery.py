@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from kirana.settings import new_warehouse
-from kirana.sources.store import TableStore
+from kirana.sources.store import NULL_PARTITION, TableStore
 from kirana.streaming import daily
 from tests.test_streaming import M, batch
 
@@ -94,3 +94,24 @@ def test_swap_stopped_between_partitions_goes_on(spark, monkeypatch):
     # the staged rows themselves became the table; they were not written again
     files, staged = again._files(f"{root}/_staging/silver/t/*/rows/day=*")
     assert len(files.globStatus(staged)) == 0
+
+
+def test_a_part_of_a_table_becomes_another_table_without_a_copy(spark, monkeypatch):
+    root = new_warehouse(spark, "by-part")
+    store = TableStore(spark, root, register=False)
+    store.replace(table(spark, [(9, "z")]), "silver", "t", partition_by=["day"], durable=True)
+    checked = spark.createDataFrame([(1, "a", None), (3, "b", None), (2, "b", None), (4, None, "bad")],
+                                    "id int, day string, reason string")
+    source = store.replace(checked, "_work", "checked", partition_by=["reason", "day"], sort_by=["id"])
+    files = {f.rsplit("/", 1)[1] for f in source.filter("reason is null").inputFiles()}
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(store, "_move_in", stop)
+        store.replace_by_part("silver", "t", ("_work", "checked"), f"reason={NULL_PARTITION}")
+    again = TableStore(spark, root, register=False)  # the next run goes on with the stopped move
+    stored = again.read("silver", "t").select("id", "day")
+    assert rows(stored) == [(1, "a"), (2, "b"), (3, "b")]
+    assert {f.rsplit("/", 1)[1] for f in stored.inputFiles()} == files
+    assert rows(again.read("_work", "checked").select("id", "reason")) == [(4, "bad")]
